@@ -1,0 +1,95 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ("trip_records", "trip_resubmissions", "model_scores")
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
+    return duck(data_dir).execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime()
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
+    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
+        return None
+    return v
+
+
+def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
+    out = []
+    for rec in pdf[cols].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return out
+
+
+def _close(a, b, rel: float, abs_: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        if a == b:
+            return True
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(v)) for v in row)
+
+
+def assert_same(
+    spark_df,
+    expected: pd.DataFrame,
+    key: list[str] | None = None,
+    rel: float = 1e-9,
+    abs_: float = 1e-9,
+    slack: dict[str, float] | None = None,
+    ordered: bool = False,
+):
+    """Same columns, same row count, and equal rows (floats within tolerance).
+
+    ``slack`` allows a column to differ by a fixed amount, for values rounded
+    near a midpoint.
+    """
+    got = spark_df.toPandas()
+    cols = list(spark_df.columns)
+    assert list(expected.columns) == cols, (list(expected.columns), cols)
+    assert len(got) == len(expected), (len(got), len(expected))
+    g = _rows(got, cols)
+    e = _rows(expected, cols)
+    if not ordered:
+        idx = [cols.index(k) for k in key] if key else list(range(len(cols)))
+        g.sort(key=lambda r: _sort_key([r[i] for i in idx]))
+        e.sort(key=lambda r: _sort_key([r[i] for i in idx]))
+    slack = slack or {}
+    for rg, re_ in zip(g, e):
+        for c, a, b in zip(cols, rg, re_):
+            tol = slack.get(c)
+            if tol is not None and a is not None and b is not None and isinstance(a, float):
+                assert abs(a - b) <= tol + 1e-9, (c, rg, re_)
+            else:
+                assert _close(a, b, rel, abs_), (c, rg, re_)
