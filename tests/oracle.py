@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("trip_records", "trip_resubmissions", "model_scores")
 
@@ -20,8 +20,21 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
-    return duck(data_dir).execute(sql).df()
+class Result:
+    """Rows and column names of a DuckDB query, as Python values."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+
+def run_sql(data_dir: str, sql: str) -> Result:
+    cur = duck(data_dir).execute(sql)
+    cols = [d[0] for d in cur.description]
+    return Result(cols, cur.fetchall())
 
 
 def _norm(v):
@@ -29,22 +42,15 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    if hasattr(v, "to_pydatetime"):
-        return v.to_pydatetime()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
-    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
-        return None
+    if hasattr(v, "toArray"):
+        v = v.toArray().tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
-def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return out
-
-
 def _close(a, b, rel: float, abs_: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
@@ -63,7 +69,7 @@ def _sort_key(row):
 
 def assert_same(
     spark_df,
-    expected: pd.DataFrame,
+    expected: Result,
     key: list[str] | None = None,
     rel: float = 1e-9,
     abs_: float = 1e-9,
@@ -75,12 +81,11 @@ def assert_same(
     ``slack`` allows a column to differ by a fixed amount, for values rounded
     near a midpoint.
     """
-    got = spark_df.toPandas()
     cols = list(spark_df.columns)
     assert list(expected.columns) == cols, (list(expected.columns), cols)
-    assert len(got) == len(expected), (len(got), len(expected))
-    g = _rows(got, cols)
-    e = _rows(expected, cols)
+    g = [tuple(_norm(v) for v in row) for row in spark_df.collect()]
+    e = [tuple(_norm(v) for v in row) for row in expected.rows]
+    assert len(g) == len(e), (len(g), len(e))
     if not ordered:
         idx = [cols.index(k) for k in key] if key else list(range(len(cols)))
         g.sort(key=lambda r: _sort_key([r[i] for i in idx]))
@@ -89,7 +94,7 @@ def assert_same(
     for rg, re_ in zip(g, e):
         for c, a, b in zip(cols, rg, re_):
             tol = slack.get(c)
-            if tol is not None and a is not None and b is not None and isinstance(a, float):
+            if tol is not None and isinstance(a, float) and isinstance(b, float):
                 assert abs(a - b) <= tol + 1e-9, (c, rg, re_)
             else:
                 assert _close(a, b, rel, abs_), (c, rg, re_)
