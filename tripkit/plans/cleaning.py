@@ -17,13 +17,22 @@ from tripkit.sources.trips import read_trips, table_path
 OUTCOME = "cleaning_outcome"
 CLEAN_OUTCOME = "clean"
 
-# Clean trips in DuckDB SQL over a ``trip_records`` view: the eight rules.
-CLEAN_TRIPS_SQL = """
-SELECT * FROM trip_records
-WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
-  AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)
+
+def not_nan_sql(col: str) -> str:
+    """DuckDB test that a double is not NaN.
+
+    Compares the text form: DuckDB can fold ``isnan`` on a Parquet column to
+    false from the file statistics when the query also filters other columns.
+    """
+    return f"CAST({col} AS VARCHAR) NOT IN ('nan', '-nan')"
+
+
+# The eight cleaning rules as one DuckDB predicate.
+CLEAN_PREDICATE_SQL = f"""
+tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND fare_amount IS NOT NULL AND {not_nan_sql('fare_amount')}
   AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
-  AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)
+  AND trip_distance IS NOT NULL AND {not_nan_sql('trip_distance')}
   AND passenger_count IS NOT NULL
   AND fare_amount > 3 AND fare_amount < 400
   AND trip_distance > 0.62 AND trip_distance < 120
@@ -34,14 +43,17 @@ WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND total_amount > 0 AND total_amount < 500
 """
 
+# Clean trips in DuckDB SQL over a ``trip_records`` view.
+CLEAN_TRIPS_SQL = f"SELECT * FROM trip_records WHERE {CLEAN_PREDICATE_SQL}"
+
 # Each rule as a DuckDB predicate, in order (NULL is read as failure).
 RULE_PREDICATES_SQL: tuple[tuple[str, str], ...] = (
     (
         "required_columns",
         "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL"
-        " AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)"
+        f" AND fare_amount IS NOT NULL AND {not_nan_sql('fare_amount')}"
         " AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL"
-        " AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)"
+        f" AND trip_distance IS NOT NULL AND {not_nan_sql('trip_distance')}"
         " AND passenger_count IS NOT NULL",
     ),
     ("fare", "fare_amount > 3 AND fare_amount < 400"),
