@@ -46,8 +46,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """z-scores of the five transformed features of the model rows."""
     rows = MF.modelling_rows(clean_trip_table(spark, data_dir))
-    assembled = MF.assemble_features(rows, "full", handle_invalid="skip", key="trip_id")
-    kept = rows.join(assembled.select("trip_id"), "trip_id", "left_semi")
+    # The same rows assemble_features keeps: no NULL or NaN in any feature.
+    kept = rows.na.drop(subset=list(MF.FULL_FEATURES))
     return MF.standardize_features(kept)
 
 
