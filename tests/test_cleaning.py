@@ -9,6 +9,7 @@ from tripkit.schema import TRIP_SCHEMA
 
 CASES = [
     (cleaning.cleaning_funnel, cleaning.CLEANING_FUNNEL_SQL, ["step"]),
+    (cleaning.cleaning_funnel_by_file, cleaning.CLEANING_FUNNEL_BY_FILE_SQL, ["source_file", "step"]),
     (cleaning.quarantine_rejected_trips, cleaning.QUARANTINE_REJECTED_TRIPS_SQL, ["trip_id"]),
     (cleaning.clean_trip_records, cleaning.CLEAN_TRIPS_SQL, ["trip_id"]),
     (cleaning.written_quarantine, cleaning.QUARANTINE_REJECTED_TRIPS_SQL, ["trip_id"]),

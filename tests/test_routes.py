@@ -27,6 +27,8 @@ CASES = [
     (routes.route_graph_edges, routes.ROUTE_GRAPH_EDGES_SQL, ["src", "dst"], None),
     (routes.route_graph_vertices, routes.ROUTE_GRAPH_VERTICES_SQL, ["zone"], None),
     (routes.location_quality, routes.LOCATION_QUALITY_SQL, None, None),
+    (routes.route_speed_spread, routes.ROUTE_SPEED_SPREAD_SQL, None, None),
+    (routes.same_zone_share, routes.SAME_ZONE_SHARE_SQL, None, None),
     (
         routes.route_analysis_report,
         routes.ROUTE_SUMMARY_SQL,
@@ -41,3 +43,51 @@ CASES = [
 def test_route_queries_match_sql(spark, request, which, fn, sql, key, slack):
     data_dir = request.getfixturevalue(which)
     assert_same(fn(spark, data_dir), run_sql(data_dir, sql), key=key, slack=slack)
+
+
+def test_efficiency_uses_ratio_of_means(spark):
+    import datetime as dt
+
+    from tripkit.operators import routes as R
+
+    # 15 trips of 1 mile in 10 minutes and 15 of 9 miles in 20 minutes: 20 mph, not 16.5
+    t0 = dt.datetime(2024, 1, 3, 10, 0, 0)
+    rows = [(1, 2, 1.0, t0, t0 + dt.timedelta(minutes=10), 10.0)] * 15 + [
+        (1, 2, 9.0, t0, t0 + dt.timedelta(minutes=20), 30.0)
+    ] * 15
+    df = spark.createDataFrame(
+        rows,
+        "PULocationID int, DOLocationID int, trip_distance double, "
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare_amount double",
+    )
+    eff = R.route_efficiency(R.route_stats(df)).collect()
+    assert len(eff) == 1 and eff[0].avg_speed_mph == 20.0
+
+
+def test_route_thresholds_keep_the_boundary(spark):
+    import datetime as dt
+
+    from tripkit.operators import routes as R
+
+    t0 = dt.datetime(2024, 1, 3, 10, 0, 0)
+    rows = []
+    for zone, n in ((1, 9), (2, 10), (3, 19), (4, 20), (5, 29), (6, 30), (7, 49), (8, 50)):
+        rows += [(zone, zone, 2.0, t0, t0 + dt.timedelta(minutes=zone), 10.0)] * n
+    df = spark.createDataFrame(
+        rows,
+        "PULocationID int, DOLocationID int, trip_distance double, "
+        "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, fare_amount double",
+    )
+    stats = R.route_stats(df)
+    assert sorted(r.PULocationID for r in stats.collect()) == [2, 3, 4, 5, 6, 7, 8]
+    assert sorted(r.PULocationID for r in R.route_summary(stats).collect()) == [4, 5, 6, 7, 8]
+    assert sorted(r.Pickup_Zone for r in R.route_efficiency(stats).collect()) == [6, 7, 8]
+    assert [r.Pickup_Zone for r in R.longest_routes(stats).collect()] == [8]
+
+
+def test_zone_activity_counts_same_zone_twice(spark):
+    from tripkit.operators import routes as R
+
+    df = spark.createDataFrame([(1, 2), (1, 1), (3, 2)], "PULocationID int, DOLocationID int")
+    got = {r.LocationID: r.total_activity for r in R.zone_activity_all(df).collect()}
+    assert got == {1: 3, 2: 2, 3: 1}

@@ -253,3 +253,25 @@ def select_numeric_features(df: DataFrame, label: str, exclude: Sequence[str] =
         for f in df.schema.fields
         if isinstance(f.dataType, T.NumericType) and f.name not in skip
     ]
+
+
+def cleaning_funnel_by_file(raw: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """The cleaning funnel of each source file, from one scan.
+
+    One row per (source_file, step): rows of that file left after each
+    cumulative rule, step 0 being all its rows. Shows which monthly feeds
+    break which rule more often.
+    """
+    counts = raw.groupBy("source_file").agg(*funnel_counts(rules))
+    names = ["raw"] + [r.name for r in rules]
+    steps = F.array(
+        *[
+            F.struct(
+                F.lit(i).cast(T.IntegerType()).alias("step"),
+                F.lit(name).alias("rule"),
+                F.col(f"step_{i}").alias("rows_left"),
+            )
+            for i, name in enumerate(names)
+        ]
+    )
+    return counts.select("source_file", F.inline(steps))

@@ -252,3 +252,34 @@ def route_graph_vertices(edges: DataFrame) -> DataFrame:
         .union(edges.select(F.col("dst").alias("zone")))
         .distinct()
     )
+
+
+def route_speed_spread(routes: DataFrame, min_trips: int = 30) -> DataFrame:
+    """How much faster the fastest well-travelled route is than the slowest.
+
+    Over routes with at least ``min_trips`` trips and positive mean distance
+    and duration: the number of routes, the highest and lowest speed (ratio
+    of means, unrounded) and their ratio.
+    """
+    speed = F.col("avg_distance") / (F.col("avg_duration_minutes") / 60)
+    eligible = routes.filter(
+        (F.col("trip_count") >= min_trips)
+        & (F.col("avg_distance") > 0)
+        & (F.col("avg_duration_minutes") > 0)
+    )
+    return eligible.agg(
+        F.count(F.lit(1)).alias("n_routes"),
+        F.max(speed).alias("max_speed_mph"),
+        F.min(speed).alias("min_speed_mph"),
+    ).withColumn("speed_spread", F.col("max_speed_mph") / F.col("min_speed_mph"))
+
+
+def same_zone_share(valid: DataFrame) -> DataFrame:
+    """Valid trips, those starting and ending in the same zone, and their share."""
+    return valid.agg(
+        F.count(F.lit(1)).alias("valid_trips"),
+        F.count_if(F.col(PU) == F.col(DO)).alias("same_zone_trips"),
+    ).withColumn(
+        "same_zone_share",
+        F.when(F.col("valid_trips") > 0, F.col("same_zone_trips") / F.col("valid_trips")),
+    )

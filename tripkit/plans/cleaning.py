@@ -79,6 +79,16 @@ CLEANING_FUNNEL_SQL = (
     + ") ORDER BY step"
 )
 
+CLEANING_FUNNEL_BY_FILE_SQL = (
+    "SELECT source_file, CAST(0 AS INTEGER) AS step, 'raw' AS rule, count(*) AS rows_left\n"
+    "FROM trip_records GROUP BY source_file\n"
+    + "".join(
+        f"UNION ALL SELECT source_file, CAST({i} AS INTEGER), '{name}', "
+        f"count(*) FILTER (WHERE {_cumulative_sql(i)}) FROM trip_records GROUP BY source_file\n"
+        for i, (name, _) in enumerate(RULE_PREDICATES_SQL, start=1)
+    )
+)
+
 QUARANTINE_REJECTED_TRIPS_SQL = (
     "SELECT * FROM (SELECT *, CASE\n"
     + "".join(
@@ -160,6 +170,11 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cleaning_funnel(raw_trips(spark, data_dir))
 
 
+def cleaning_funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning funnel of every source file."""
+    return C.cleaning_funnel_by_file(raw_trips(spark, data_dir))
+
+
 def written_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job and return the quarantine table it wrote."""
     run = run_trip_cleaning(

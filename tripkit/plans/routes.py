@@ -143,6 +143,21 @@ FROM ({CLEAN_TRIPS_SQL}) c GROUP BY PULocationID
 ORDER BY avg_fare_per_mile DESC NULLS LAST, PULocationID LIMIT 10
 """
 
+ROUTE_SPEED_SPREAD_SQL = f"""
+WITH e AS (SELECT avg_distance / (avg_duration_minutes / 60) AS speed FROM ({ALL_ROUTES_SQL}) r
+           WHERE trip_count >= 30 AND avg_distance > 0 AND avg_duration_minutes > 0)
+SELECT count(*) AS n_routes, max(speed) AS max_speed_mph, min(speed) AS min_speed_mph,
+       max(speed) / min(speed) AS speed_spread FROM e
+"""
+
+SAME_ZONE_SHARE_SQL = f"""
+SELECT count(*) AS valid_trips,
+       count(*) FILTER (WHERE PULocationID = DOLocationID) AS same_zone_trips,
+       CASE WHEN count(*) > 0
+            THEN (count(*) FILTER (WHERE PULocationID = DOLocationID)) / count(*) END AS same_zone_share
+FROM ({VALID_TRIPS_SQL}) v
+"""
+
 LOCATION_QUALITY_SQL = f"""
 SELECT count(*) FILTER (WHERE PULocationID IS NULL OR PULocationID = 0) AS null_or_zero_pickup,
        count(*) FILTER (WHERE DOLocationID IS NULL OR DOLocationID = 0) AS null_or_zero_dropoff,
@@ -217,6 +232,16 @@ def route_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.route_graph_vertices(R.route_graph_edges(clean_trip_table(spark, data_dir)))
 
 
+def route_speed_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fastest and slowest mean speed of routes with 30+ trips, and their ratio."""
+    return R.route_speed_spread(_routes(spark, data_dir))
+
+
+def same_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of valid trips that start and end in the same zone."""
+    return R.same_zone_share(valid_trip_table(spark, data_dir))
+
+
 def location_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.location_quality(clean_trip_table(spark, data_dir))
 
