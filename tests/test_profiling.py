@@ -60,3 +60,16 @@ def test_file_inventory_lists_trip_file(spark, sf_small):
     rows = profiling.file_inventory(spark, sf_small).collect()
     assert [r.file_name for r in rows] == ["trip_records.parquet"]
     assert rows[0].file_count == 1 and rows[0].size_bytes > 0
+
+
+def test_file_inventory_of_a_folder_table(spark, sf_small):
+    import os
+    import tempfile
+
+    from tripkit.plans.tables import raw_trips
+
+    root = tempfile.mkdtemp(prefix="tripkit-inventory-")
+    raw_trips(spark, sf_small).repartition(3).write.parquet(os.path.join(root, "trip_records.parquet"))
+    rows = profiling.file_inventory(spark, root).collect()
+    assert len(rows) == 3 and all(r.file_count == 3 for r in rows)
+    assert abs(sum(r.size_mb for r in rows) - rows[0].total_size_mb) < 1e-9

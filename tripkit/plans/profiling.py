@@ -9,6 +9,7 @@ from tripkit.operators import profiling as P
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL, RULE_PREDICATES_SQL
 from tripkit.plans.tables import clean_trip_table, raw_trips
 from tripkit.sources.files import file_inventory as list_files
+from tripkit.sources.trips import exact_glob, table_path
 
 _ALL_RULES_SQL = " AND ".join(f"coalesce(({p}), false)" for _, p in RULE_PREDICATES_SQL)
 
@@ -180,5 +181,8 @@ def per_file_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip data files of a data folder with their sizes and totals."""
-    return list_files(spark, data_dir, glob="trip_records*.parquet")
+    """The trip data files of a data folder with their sizes and totals.
+
+    Works whether ``trip_records.parquet`` is one file or a folder of parts.
+    """
+    return list_files(spark, exact_glob(table_path(data_dir, "trip_records")), glob="*.parquet")

@@ -13,9 +13,9 @@ from tripkit import workspace
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
 from tripkit.plans.routes import VALID_TRIPS_SQL
 from tripkit.plans.tables import raw_trips
-from tripkit.sources.trips import table_path
+from tripkit.sources.trips import exact_glob, table_path
 from tripkit.streaming import jobs as J
-from tripkit.streaming.io import exact_glob, run_to_completion
+from tripkit.streaming.io import run_to_completion
 
 
 # DuckDB: trips and revenue per calendar hour of pickup, over clean trips.

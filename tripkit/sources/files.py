@@ -9,7 +9,9 @@ BYTES_PER_MB = 1024 * 1024
 
 
 def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> DataFrame:
-    """List data files under ``path`` with their size, count and total size.
+    """List data files at ``path`` with their size, count and total size.
+
+    ``path`` may be a folder (searched recursively), a file, or a glob.
 
     The ``binaryFile`` source lists files in parallel on the cluster; only the
     ``path`` and ``length`` columns are selected, so file contents are never
@@ -21,6 +23,7 @@ def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> D
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(path)
+        .select("path", "length")
         .select(
             F.element_at(F.split("path", "/"), -1).alias("file_name"),
             F.col("length").alias("size_bytes"),

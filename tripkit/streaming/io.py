@@ -76,14 +76,3 @@ def run_to_completion(query: StreamingQuery) -> None:
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
-
-def exact_glob(path: str) -> str:
-    """A glob pattern matching exactly ``path``, file or folder.
-
-    The file-stream source needs a folder or a glob; a single Parquet file
-    given as a glob that matches only itself streams like a folder would.
-    """
-    head, sep, name = path.rstrip("/").rpartition("/")
-    if not name:
-        raise ValueError(f"no file or folder name in {path!r}")
-    return f"{head}{sep}[{name[0]}]{name[1:]}"
