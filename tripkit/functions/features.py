@@ -182,6 +182,40 @@ def category_features(df: DataFrame, airport_zones: Iterable[int] = AIRPORT_ZONE
     )
 
 
+def day_name(df: DataFrame, name: str = "day_name") -> DataFrame:
+    return df.withColumn(name, day_name_col())
+
+
+def weekend_flag(df: DataFrame, days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
+    return df.withColumn("is_weekend", weekend_flag_col(days))
+
+
+def night_flag(df: DataFrame, start: int = NIGHT_START_HOUR, end: int = NIGHT_END_HOUR) -> DataFrame:
+    return df.withColumn("is_night", night_flag_col(start, end))
+
+
+def ride_type(df: DataFrame) -> DataFrame:
+    return df.withColumn("ride_type", ride_type_col())
+
+
+def distance_bin(
+    df: DataFrame, edges: Sequence[float] = DISTANCE_EDGES, labels: Sequence[str] = DISTANCE_LABELS
+) -> DataFrame:
+    return df.withColumn("distance_bin", distance_bin_col(edges, labels))
+
+
+def airport_flag(df: DataFrame, zones: Iterable[int] = AIRPORT_ZONES) -> DataFrame:
+    return df.withColumn("is_airport_trip", airport_flag_col(zones))
+
+
+def same_zone_flag(df: DataFrame) -> DataFrame:
+    return df.withColumn("is_same_zone", same_zone_flag_col())
+
+
+def store_forward_flag(df: DataFrame) -> DataFrame:
+    return df.withColumn("store_and_fwd_flag_numeric", store_forward_flag_col())
+
+
 # ---------------------------------------------------------------- ratios
 # Each ratio keeps its own guard: reports and models defined them differently.
 
@@ -211,6 +245,18 @@ def fare_per_mile_col(eps: float = FARE_PER_MILE_EPS) -> Column:
     return F.when(divisor != 0, F.col("fare_amount") / divisor)
 
 
+def tip_ratio(df: DataFrame) -> DataFrame:
+    return df.withColumn("tip_ratio", tip_ratio_col())
+
+
+def tip_percentage(df: DataFrame) -> DataFrame:
+    return df.withColumn("tip_percentage", tip_percentage_col())
+
+
+def fare_per_mile(df: DataFrame, eps: float = FARE_PER_MILE_EPS) -> DataFrame:
+    return df.withColumn("fare_per_mile", fare_per_mile_col(eps))
+
+
 def ratio_features(df: DataFrame) -> DataFrame:
     """Add the tip and fare ratios used by reports and models.
 

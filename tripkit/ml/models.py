@@ -33,6 +33,22 @@ FEATURES = "features"
 DEFAULT_GRID: tuple[tuple[int, int], ...] = ((3, 20), (3, 50), (5, 20), (5, 50))
 
 
+def spread_for_training(df: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Spread training rows over all cores when they sit in fewer partitions.
+
+    Tree learners run one task per partition for every tree level and every
+    boosting round; a small input read from one or two files would otherwise
+    train on one or two cores. Rows are hash-partitioned on ``key`` and sorted
+    within partitions, so the layout, and with it bootstrap sampling, is the
+    same on every run. Inputs that already have enough partitions are left
+    alone, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key).sortWithinPartitions(key)
+
+
 def fit_linear(train: DataFrame, features: str = FEATURES, label: str = LABEL) -> LinearRegressionModel:
     """Ordinary least squares with an intercept and no regularisation."""
     return LinearRegression(featuresCol=features, labelCol=label, regParam=0.0).fit(train)
@@ -154,3 +170,22 @@ def tune_gbt(
         (d, r, float(step_size), float(s), i == best) for i, ((d, r), s) in enumerate(zip(grid, scores))
     ]
     return Tuning(model=model, candidates=candidates, max_depth=depth, max_iter=rounds)
+
+
+def predict_tips(model, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
+    """Add the tip predicted by ``model`` to every row."""
+    return score(model, df, prediction_col)
+
+
+def blend_predictions(
+    df: DataFrame,
+    forest: RandomForestRegressionModel,
+    boosted: GBTRegressionModel,
+) -> DataFrame:
+    """Score one frame with both models, then average: ``final_prediction``.
+
+    Both predictions are added to the same rows, one after the other, so
+    they can never be paired with the wrong trip.
+    """
+    scored = score(boosted, score(forest, df, "rf_pred"), "gbt_pred")
+    return scored.withColumn("final_prediction", (F.col("rf_pred") + F.col("gbt_pred")) / 2)

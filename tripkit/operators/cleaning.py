@@ -185,6 +185,58 @@ def funnel_from_counts(values: dict[str, int], rules: Sequence[Rule] = DEFAULT_R
     return [(i, name, int(values[f"step_{i}"])) for i, name in enumerate(names)]
 
 
+def rule_named(name: str, rules: Sequence[Rule] = DEFAULT_RULES) -> Rule:
+    for rule in rules:
+        if rule.name == name:
+            return rule
+    raise KeyError(f"no cleaning rule named {name!r}")
+
+
+def apply_rule(df: DataFrame, name: str, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Keep rows passing the one rule called ``name``."""
+    return df.filter(rule_named(name, rules).keeps())
+
+
+def drop_missing_required(raw: DataFrame, cols: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+    """Drop rows with NULL or NaN in any required column."""
+    return raw.filter(present(cols))
+
+
+def filter_fare(df: DataFrame, lo: float = 3, hi: float = 400) -> DataFrame:
+    """lo < fare_amount < hi (3.00 is the lowest base fare)."""
+    return df.filter(open_range("fare_amount", lo, hi))
+
+
+def filter_distance(df: DataFrame, lo: float = 0.62, hi: float = 120) -> DataFrame:
+    """lo < trip_distance < hi."""
+    return df.filter(open_range("trip_distance", lo, hi))
+
+
+def filter_passengers(df: DataFrame, lo: int = 0, hi: int = 4) -> DataFrame:
+    """lo < passenger_count <= hi."""
+    return df.filter((F.col("passenger_count") > lo) & (F.col("passenger_count") <= hi))
+
+
+def filter_chronology(df: DataFrame) -> DataFrame:
+    """Dropoff strictly after pickup."""
+    return df.filter(F.col(DROPOFF) > F.col(PICKUP))
+
+
+def filter_tolls(df: DataFrame, lo: float = 0, hi: float = 100) -> DataFrame:
+    """lo <= tolls_amount < hi."""
+    return df.filter(half_open_range("tolls_amount", lo, hi))
+
+
+def filter_tip(df: DataFrame, lo: float = 0, hi: float = 50) -> DataFrame:
+    """lo <= tip_amount < hi."""
+    return df.filter(half_open_range("tip_amount", lo, hi))
+
+
+def filter_total(df: DataFrame, lo: float = 0, hi: float = 500) -> DataFrame:
+    """lo < total_amount < hi."""
+    return df.filter(open_range("total_amount", lo, hi))
+
+
 # ---------------------------------------------------------------- other filters
 
 

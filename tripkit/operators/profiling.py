@@ -338,6 +338,11 @@ def value_histograms(
     )
 
 
+def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
+    """Equal-width histograms of ``cols`` with ``bins`` bins each."""
+    return value_histograms(df, [(c, bins) for c in cols])
+
+
 def per_file_validity(raw: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Per source file: all rows, rows with a positive fare and non-negative
     tip, and clean rows. Rows count in the file that carried them."""

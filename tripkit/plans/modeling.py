@@ -89,7 +89,7 @@ class Split:
 def split_rows(assembled: DataFrame) -> Split:
     """Train rows (persisted for repeated fitting) and test rows."""
     tagged = _split(assembled)
-    train = tagged.filter(F.col("split") == "train").drop("split")
+    train = MM.spread_for_training(tagged.filter(F.col("split") == "train").drop("split"))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = tagged.filter(F.col("split") == "test").drop("split")
     return Split(train, test)
@@ -151,8 +151,7 @@ def blended_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
     """
     rf = MM.fit_random_forest(train, seed=SEED)
     gbt = MM.fit_gbt(train, max_iter=100, seed=SEED)
-    scored = MM.score(gbt, MM.score(rf, rows, "rf_pred"), "gbt_pred")
-    return scored.withColumn("final_prediction", E.blend_col())
+    return MM.blend_predictions(rows, rf, gbt)
 
 
 def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
