@@ -121,3 +121,17 @@ def test_stream_aggregate_queries_over_data_folder(spark, sf_small):
 )
 def test_stream_aggregates_match_sql(spark, odd_dir, fn, sql, key):
     assert_same(fn(spark, odd_dir), run_sql(odd_dir, sql), key=key, rel=1e-9)
+
+
+def test_replayed_epoch_adds_nothing(spark, folders):
+    from tripkit.streaming.io import epoch_writer, latest_per_key
+
+    _, out, _ = folders
+    write = epoch_writer(out)
+    first = spark.createDataFrame([(1, 5), (2, 7)], "LocationID int, pickup_count long")
+    second = spark.createDataFrame([(1, 9)], "LocationID int, pickup_count long")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)  # the same batch replayed after a failure
+    got = sorted(tuple(r) for r in latest_per_key(spark, out, ["LocationID"]).collect())
+    assert got == [(1, 9), (2, 7)]

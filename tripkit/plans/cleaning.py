@@ -123,23 +123,25 @@ def run_trip_cleaning(
     output_root: str,
     rules: Sequence[C.Rule] = C.DEFAULT_RULES,
     glob: str | None = None,
+    mode: str = "errorifexists",
 ) -> CleaningRun:
     """Clean raw trip files into ``output_root`` in one pass.
 
     The raw files are read once with the declared schema. Every row is tagged
     with its outcome: ``clean``, or the first rule it fails. The table is
-    written once, partitioned by that outcome, replacing earlier output: the
-    cleaned table is the ``cleaning_outcome=clean`` folder and the rejected
-    rows sit beside it, one folder per failed rule, for auditing. The funnel
-    (rows left after each cumulative rule) is observed during the same write,
-    so no extra scan counts it.
+    written once, partitioned by that outcome: the cleaned table is the
+    ``cleaning_outcome=clean`` folder and the rejected rows sit beside it, one
+    folder per failed rule, for auditing. The funnel (rows left after each
+    cumulative rule) is observed during the same write, so no extra scan
+    counts it. An existing ``output_root`` is an error unless the caller
+    passes ``mode="overwrite"`` to replace the earlier output.
     """
     raw = read_trips(spark, *input_paths, glob=glob)
     observation = Observation("cleaning_funnel")
     tagged = raw.observe(observation, *C.funnel_counts(rules)).withColumn(
         OUTCOME, F.coalesce(C.failed_rule_col(rules), F.lit(CLEAN_OUTCOME))
     )
-    tagged.write.mode("overwrite").partitionBy(OUTCOME).parquet(output_root)
+    tagged.write.mode(mode).partitionBy(OUTCOME).parquet(output_root)
     funnel = C.funnel_from_counts(observation.get, rules)
     return CleaningRun(
         output_root=output_root,

@@ -40,17 +40,22 @@ def current_clean_trips(trips: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def run_resubmission_merge(
-    spark: SparkSession, trips_path: str, messages_path: str, output_path: str
+    spark: SparkSession,
+    trips_path: str,
+    messages_path: str,
+    output_path: str,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Merge messages into the trips, clean, and write the result as Parquet.
 
     The output is a function of the inputs alone: running again with the same
-    messages writes the same table, replacing the earlier one.
+    messages writes the same table. Pass ``mode="overwrite"`` to replace an
+    earlier output at ``output_path``.
     """
     merged = current_clean_trips(
         read_trips(spark, trips_path), read_resubmissions(spark, messages_path)
     )
-    merged.write.mode("overwrite").parquet(output_path)
+    merged.write.mode(mode).parquet(output_path)
     return spark.read.schema(TRIP_SCHEMA).parquet(output_path)
 
 
@@ -58,5 +63,5 @@ def apply_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current clean trips of a data folder, written to a new table."""
     out = workspace.join(workspace.run_dir(spark, "current_trips"), "trips")
     merged = current_clean_trips(raw_trips(spark, data_dir), resubmissions(spark, data_dir))
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.schema(TRIP_SCHEMA).parquet(out)

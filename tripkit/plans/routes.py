@@ -296,5 +296,5 @@ def route_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     study = route_study(clean_trip_table(spark, data_dir))
     out = workspace.join(workspace.run_dir(spark, "route_summary"), "route_summary")
-    study.route_summary.write.mode("overwrite").parquet(out)
+    study.route_summary.write.parquet(out)
     return spark.read.parquet(out)

@@ -79,10 +79,13 @@ def union_trips(*frames: DataFrame) -> DataFrame:
 def write_trips(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write a trip table as Parquet; ``overwrite`` replaces earlier output.
+    """Write a trip table as Parquet.
+
+    By default an existing ``path`` is an error; a caller that wants to
+    replace earlier output passes ``mode="overwrite"`` explicitly.
 
     ``partition_by`` lays files out by column values so that later readers get
     partition pruning on those columns.

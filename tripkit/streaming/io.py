@@ -41,14 +41,16 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to ``path/epoch=N``.
+    """A ``foreachBatch`` function appending each micro-batch to ``path/epoch=N``.
 
-    A batch that is replayed after a failure has the same epoch number and
-    rewrites the same folder, so replays never add rows twice.
+    Nothing is ever deleted. A batch replayed after a failure has the same
+    epoch number and, from the same restored state and input, emits the same
+    rows again; readers keep one row per key and epoch, so a replay adds no
+    extra count.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={int(epoch_id)}")
+        batch.write.mode("append").parquet(f"{path}/{EPOCH}={int(epoch_id)}")
 
     return write
 
