@@ -91,3 +91,27 @@ def test_zone_activity_counts_same_zone_twice(spark):
     df = spark.createDataFrame([(1, 2), (1, 1), (3, 2)], "PULocationID int, DOLocationID int")
     got = {r.LocationID: r.total_activity for r in R.zone_activity_all(df).collect()}
     assert got == {1: 3, 2: 2, 3: 1}
+
+
+def test_route_study_writes_every_table(spark, sf_small):
+    import os
+
+    summary = routes.route_analysis_report(spark, sf_small)
+    path = summary.inputFiles()[0].removeprefix("file:")
+    folder = os.path.dirname(os.path.dirname(path))
+    written = sorted(os.listdir(folder))
+    assert written == sorted(
+        [
+            "location_quality",
+            "top_pickup_zones",
+            "top_dropoff_zones",
+            "zone_activity",
+            "top_routes",
+            "longest_routes",
+            "shortest_routes",
+            "fastest_routes",
+            "slowest_routes",
+            "same_zone_stats",
+            "route_summary",
+        ]
+    )

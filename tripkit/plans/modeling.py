@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit import workspace
 from tripkit.functions import features as X
 from tripkit.ml import features as MF
 from tripkit.ml import models as MM
@@ -136,10 +137,15 @@ CANDIDATE_SCHEMA = T.StructType(
 
 
 def tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE of each depth and rounds candidate; the winner is refitted."""
+    """Validation RMSE of each depth and rounds candidate.
+
+    The winner is refitted on all training rows and saved into a new model
+    folder for later scoring.
+    """
     parts = split_rows(assembled_rows(spark, data_dir))
     tuning = MM.tune_gbt(parts.train, seed=SEED, parallelism=4)
     parts.release()
+    tuning.model.write().save(workspace.join(workspace.run_dir(spark, "tuned_gbt"), "model"))
     return spark.createDataFrame(tuning.candidates, CANDIDATE_SCHEMA)
 
 
@@ -216,8 +222,17 @@ def notebook_study(clean: DataFrame) -> NotebookStudy:
 
 
 def tip_model_notebook_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model comparison of the exploratory study (five transformed features)."""
-    return notebook_study(clean_trip_table(spark, data_dir)).models
+    """The exploratory study: profiles of the transformed columns and the
+    model comparison on the five transformed features.
+
+    Raw and transformed skewness, quartile outliers, histograms and the model
+    comparison are written into a new report folder; the model comparison is
+    returned, read back.
+    """
+    study = notebook_study(clean_trip_table(spark, data_dir))
+    folder = workspace.run_dir(spark, "tip_model_study")
+    paths = write_tables(dict(vars(study)), folder)
+    return spark.read.parquet(paths["models"])
 
 
 def baseline_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripkit import workspace
 from tripkit.functions import features as X
 from tripkit.operators import reports as A
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
 from tripkit.plans.tables import clean_trip_table
+from tripkit.sources.trips import write_tables
 from tripkit.schema import DO, PU
 
 # DuckDB SQL: clean trips with duration, calendar parts and weekday name.
@@ -166,10 +168,17 @@ def tip_ratio_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_behaviour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per passenger count: ride type and mean fare, distance, duration, tip
-    and tip ratio. The solo/group table comes from the same aggregate
-    (see :func:`tripkit.operators.reports.passenger_behaviour`)."""
-    by_count, _ = A.passenger_behaviour(clean_trip_table(spark, data_dir))
-    return by_count
+    and tip ratio.
+
+    The solo/group comparison is combined from the same per-passenger-count
+    aggregate (see :func:`tripkit.operators.reports.passenger_behaviour`);
+    both tables are written into a new report folder and the per-count table
+    is returned, read back.
+    """
+    by_count, by_type = A.passenger_behaviour(clean_trip_table(spark, data_dir))
+    folder = workspace.run_dir(spark, "passenger_behaviour")
+    paths = write_tables({"by_passenger_count": by_count, "by_ride_type": by_type}, folder)
+    return spark.read.parquet(paths["by_passenger_count"])
 
 
 def ride_type_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tripkit.operators.cleaning import filter_valid_locations
 from tripkit.operators import routes as R
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
 from tripkit.plans.tables import clean_trip_table, valid_trip_table
+from tripkit.sources.trips import write_tables
 
 # DuckDB SQL: valid trips with their duration in minutes.
 VALID_TRIPS_SQL = f"""
@@ -290,11 +291,13 @@ def route_study(clean: DataFrame) -> RouteStudy:
 def route_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the zone and route study and hand over the route summary.
 
-    The summary of routes with at least 20 valid trips (means to 3 decimals)
-    is written as Parquet for the reporting step; the returned DataFrame
-    reads that written table.
+    Every table of the study (location quality, top zones, zone activity,
+    common, longest, shortest, fastest and slowest routes, same-zone trips)
+    is written as Parquet into a new report folder, together with the summary
+    of routes with at least 20 valid trips (means to 3 decimals) for the
+    reporting step. The returned DataFrame reads the written summary.
     """
     study = route_study(clean_trip_table(spark, data_dir))
-    out = workspace.join(workspace.run_dir(spark, "route_summary"), "route_summary")
-    study.route_summary.write.parquet(out)
-    return spark.read.parquet(out)
+    folder = workspace.run_dir(spark, "route_study")
+    paths = write_tables(dict(vars(study)), folder)
+    return spark.read.parquet(paths["route_summary"])

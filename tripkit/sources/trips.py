@@ -96,6 +96,19 @@ def write_trips(
     writer.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Write each named table as Parquet to ``folder/<name>``; returns the paths.
+
+    Existing paths are an error: report folders are written once.
+    """
+    paths = {}
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.parquet(path)
+        paths[name] = path
+    return paths
+
+
 def trip_columns(df: DataFrame) -> DataFrame:
     """Keep the trip columns in their delivery order."""
     return df.select(*TRIP_COLUMNS)
