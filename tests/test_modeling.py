@@ -63,6 +63,8 @@ def test_model_training_laws(study):
     assert len({r.n_test for r in study.values()}) == 1
     assert all(r.r2 > 0 for r in study.values())
     assert study["blend"].rmse <= max(study["random_forest"].rmse, study["gbt"].rmse)
+    # averaging two predictions never does worse than their mean error
+    assert study["blend"].rmse <= (study["random_forest"].rmse + study["gbt"].rmse) / 2 + 1e-12
 
 
 def test_forest_predictions_in_label_range_and_beat_mean(spark, sf_small):
@@ -98,3 +100,30 @@ def test_baseline_counts_add_up(spark, sf_small):
         MF.fare_tip_rows(clean_trip_table(spark, sf_small)), "numeric", handle_invalid="skip"
     ).count()
     assert r.n_train + r.n_test == rows
+
+
+def test_linear_recovers_known_coefficients(spark):
+    import random
+
+    from pyspark.ml.feature import VectorAssembler
+
+    from tripkit.ml import models as MM
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(400):
+        a, b = rnd.uniform(-5, 5), rnd.uniform(0, 10)
+        rows.append((i, a, b, 2.0 * a - 3.0 * b + 1.5))
+    df = spark.createDataFrame(rows, "trip_id long, a double, b double, tip_amount double")
+    train = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
+    terms = dict(MM.linear_terms(MM.fit_linear(train), ["a", "b"]))
+    assert terms["a"] == pytest.approx(2.0, abs=1e-9)
+    assert terms["b"] == pytest.approx(-3.0, abs=1e-9)
+    assert terms["intercept"] == pytest.approx(1.5, abs=1e-8)
+
+
+def test_leak_free_comparison_has_every_model(spark, sf_small):
+    rows = {r.model: r for r in modeling.tip_model_leak_free(spark, sf_small).collect()}
+    assert set(rows) == {"linear", "random_forest", "gbt", "tuned_gbt", "blend"}
+    assert len({r.n_test for r in rows.values()}) == 1
+    assert rows["blend"].rmse <= (rows["random_forest"].rmse + rows["gbt"].rmse) / 2 + 1e-12

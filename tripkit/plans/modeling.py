@@ -190,6 +190,19 @@ def tip_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def tip_model_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-model comparison on the 13 features that do not use the tip.
+
+    tip_per_mile and tip_percent_fare are computed from the label, so a
+    model given them can read the answer off its input; this comparison shows
+    what the models learn from the trip itself.
+    """
+    parts = split_rows(assembled_rows(spark, data_dir, "leak_free"))
+    out = _model_comparison(parts)
+    parts.release()
+    return out
+
+
 @dataclass
 class NotebookStudy:
     """The exploratory study's profiles and model comparison."""
