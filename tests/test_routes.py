@@ -115,3 +115,25 @@ def test_route_study_writes_every_table(spark, sf_small):
             "route_summary",
         ]
     )
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_one_pass_study_matches_single_reports(spark, request, which):
+    from tripkit.plans.tables import clean_trip_table
+
+    data_dir = request.getfixturevalue(which)
+    study = routes.route_study(clean_trip_table(spark, data_dir))
+    pairs = [
+        ("location_quality", routes.LOCATION_QUALITY_SQL, None, None),
+        ("top_pickup_zones", routes.TOP_PICKUP_ZONES_SQL, ["PULocationID"], None),
+        ("top_dropoff_zones", routes.TOP_DROPOFF_ZONES_SQL, ["DOLocationID"], None),
+        ("zone_activity", routes.ZONE_ACTIVITY_SQL, ["LocationID"], None),
+        ("top_routes", routes.TOP_ROUTES_SQL, ["Pickup_Zone", "Dropoff_Zone"], ROUNDED),
+        ("longest_routes", routes.LONGEST_ROUTES_SQL, ["Pickup_Zone", "Dropoff_Zone"], ROUNDED),
+        ("shortest_routes", routes.SHORTEST_ROUTES_SQL, ["Pickup_Zone", "Dropoff_Zone"], ROUNDED),
+        ("fastest_routes", routes.FASTEST_ROUTES_SQL, ["Pickup_Zone", "Dropoff_Zone"], ROUNDED),
+        ("slowest_routes", routes.SLOWEST_ROUTES_SQL, ["Pickup_Zone", "Dropoff_Zone"], ROUNDED),
+        ("same_zone_stats", routes.SAME_ZONE_STATS_SQL, ["Zone_ID"], ROUNDED),
+    ]
+    for name, sql, key, slack in pairs:
+        assert_same(getattr(study, name), run_sql(data_dir, sql), key=key, slack=slack, rel=1e-9)

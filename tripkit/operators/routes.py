@@ -283,3 +283,95 @@ def same_zone_share(valid: DataFrame) -> DataFrame:
         "same_zone_share",
         F.when(F.col("valid_trips") > 0, F.col("same_zone_trips") / F.col("valid_trips")),
     )
+
+
+# ------------------------------------------------------------ one-pass study
+
+
+def pair_summary(clean: DataFrame) -> DataFrame:
+    """Sums and counts per (pickup, dropoff) pair, NULL and zero zones included.
+
+    With at most a few hundred zones this has at most tens of thousands of
+    rows, whatever the number of trips, and every zone and route table of the
+    study can be derived from it without reading the trips again.
+    """
+    duration = X.duration_minutes_col()
+    return clean.groupBy(PU, DO).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.sum("trip_distance").alias("sum_distance"),
+        F.count("trip_distance").alias("n_distance"),
+        F.sum(duration).alias("sum_duration"),
+        F.count(duration).alias("n_duration"),
+        F.sum("fare_amount").alias("sum_fare"),
+        F.count("fare_amount").alias("n_fare"),
+    )
+
+
+def _valid_pairs(pairs: DataFrame) -> DataFrame:
+    from tripkit.operators.cleaning import valid_locations_col
+
+    return pairs.filter(valid_locations_col())
+
+
+def _means(prefix: str = "") -> list[Column]:
+    return [
+        (F.col("sum_distance") / F.col("n_distance")).alias(f"{prefix}avg_distance"),
+        (F.col("sum_duration") / F.col("n_duration")).alias(f"{prefix}avg_duration_minutes"),
+        (F.col("sum_fare") / F.col("n_fare")).alias(f"{prefix}avg_fare"),
+    ]
+
+
+def routes_from_pairs(pairs: DataFrame, min_trips: int = 10) -> DataFrame:
+    """:func:`route_stats` computed from a :func:`pair_summary`."""
+    return (
+        _valid_pairs(pairs)
+        .filter(F.col("trip_count") >= min_trips)
+        .select(PU, DO, "trip_count", *_means())
+    )
+
+
+def location_quality_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`tripkit.operators.profiling.location_quality` from a pair summary."""
+    from tripkit.operators.cleaning import valid_locations_col
+
+    pu, do = F.col(PU), F.col(DO)
+    n = F.col("trip_count")
+    zero = F.lit(0).cast(T.LongType())
+    return pairs.agg(
+        F.coalesce(F.sum(F.when(pu.isNull() | (pu == 0), n)), zero).alias("null_or_zero_pickup"),
+        F.coalesce(F.sum(F.when(do.isNull() | (do == 0), n)), zero).alias("null_or_zero_dropoff"),
+        F.coalesce(F.sum(F.when(valid_locations_col(), n)), zero).alias("valid_trips"),
+    )
+
+
+def zone_activity_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Pickups, dropoffs and their sum per zone, from a pair summary."""
+    valid = _valid_pairs(pairs)
+    sides = F.array(
+        F.struct(F.col(PU).alias("LocationID"), F.col("trip_count").alias("p"), F.lit(0).cast(T.LongType()).alias("d")),
+        F.struct(F.col(DO).alias("LocationID"), F.lit(0).cast(T.LongType()).alias("p"), F.col("trip_count").alias("d")),
+    )
+    return (
+        valid.select(F.inline(sides))
+        .groupBy("LocationID")
+        .agg(F.sum("p").alias("pickup_count"), F.sum("d").alias("dropoff_count"))
+        .withColumn("total_activity", F.col("pickup_count") + F.col("dropoff_count"))
+    )
+
+
+def same_zone_from_pairs(pairs: DataFrame, k: int = 15) -> DataFrame:
+    """:func:`same_zone_stats` from a pair summary."""
+    return (
+        _valid_pairs(pairs)
+        .filter(F.col(PU) == F.col(DO))
+        .select(F.col(PU).alias("Zone_ID"), F.col("trip_count").alias("same_zone_trips"), *_means())
+        .orderBy(F.desc("same_zone_trips"), F.asc("Zone_ID"))
+        .limit(k)
+        .select(
+            "Zone_ID",
+            "same_zone_trips",
+            round_half_up("avg_distance", 2).alias("avg_distance_miles"),
+            round_half_up("avg_duration_minutes", 2).alias("avg_duration_min"),
+            round_half_up("avg_fare", 2).alias("avg_fare"),
+        )
+    )

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripkit import workspace
 from tripkit.operators import profiling as P
@@ -265,25 +266,35 @@ class RouteStudy:
 
 
 def route_study(clean: DataFrame) -> RouteStudy:
-    """All route and zone reports over one set of clean trips.
+    """All route and zone reports over one set of clean trips, from one scan.
 
-    The per-route aggregate feeds six reports; it is small (one row per zone
-    pair), so it is persisted once instead of being recomputed by each.
+    Trips are aggregated once per (pickup, dropoff) pair, invalid zones
+    included; that summary has at most tens of thousands of rows and is
+    persisted. Location quality, zone counts, zone activity, route statistics
+    and same-zone trips are all derived from it, so the trips are read once
+    however many tables the study reports.
     """
-    valid = filter_valid_locations(clean)
-    routes = R.route_stats(valid, min_trips=10).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = R.pair_summary(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    routes = R.routes_from_pairs(pairs, min_trips=10)
+    activity = R.zone_activity_from_pairs(pairs)
     efficiency = R.route_efficiency(routes)
     return RouteStudy(
-        location_quality=P.location_quality(clean),
-        top_pickup_zones=R.top_pickup_zones(valid),
-        top_dropoff_zones=R.top_dropoff_zones(valid),
-        zone_activity=R.zone_activity(valid),
+        location_quality=R.location_quality_from_pairs(pairs),
+        top_pickup_zones=activity.select(F.col("LocationID").alias(R.PU), "pickup_count")
+        .filter(F.col("pickup_count") > 0)
+        .orderBy(F.desc("pickup_count"), F.asc(R.PU))
+        .limit(15),
+        top_dropoff_zones=activity.select(F.col("LocationID").alias(R.DO), "dropoff_count")
+        .filter(F.col("dropoff_count") > 0)
+        .orderBy(F.desc("dropoff_count"), F.asc(R.DO))
+        .limit(15),
+        zone_activity=activity.orderBy(F.desc("total_activity"), F.asc("LocationID")).limit(15),
         top_routes=R.top_routes(routes),
         longest_routes=R.longest_routes(routes),
         shortest_routes=R.shortest_routes(routes),
         fastest_routes=R.fastest_routes(efficiency),
         slowest_routes=R.slowest_routes(efficiency),
-        same_zone_stats=R.same_zone_stats(valid),
+        same_zone_stats=R.same_zone_from_pairs(pairs),
         route_summary=R.route_summary(routes),
     )
 
