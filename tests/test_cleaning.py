@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from tests.oracle import assert_same, run_sql
+from tests.duckdb_check import assert_same, run_sql
 from tripkit.operators import cleaning as C
 from tripkit.plans import cleaning
 from tripkit.schema import TRIP_SCHEMA
@@ -24,7 +24,10 @@ def test_cleaning_queries_match_sql(spark, request, which, fn, sql, key):
 
 
 def _base(**change):
-    """One valid trip: Wednesday 2024-01-03 10:00 to 10:15, 3 miles, fare 15."""
+    """One valid trip: Wednesday 2024-01-03 10:00 to 10:15, 3 miles, fare 15.
+
+    The trip is made up for the test; each case changes one field.
+    """
     row = {
         "trip_id": 1,
         "VendorID": 2,

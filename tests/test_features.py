@@ -1,7 +1,7 @@
 import math
 
 import pytest
-from tests.oracle import assert_same, run_sql
+from tests.duckdb_check import assert_same, run_sql
 from tripkit.plans import features
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from tests.oracle import assert_same, run_sql
+from tests.duckdb_check import assert_same, run_sql
 from tripkit.plans import modeling
 
 SQL_CASES = [

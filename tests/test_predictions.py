@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from tests.oracle import assert_same, run_sql
+from tests.duckdb_check import assert_same, run_sql
 from tripkit.operators import predictions as E
 from tripkit.plans import predictions, resubmissions
 

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.oracle import assert_same, run_sql
+from tests.duckdb_check import assert_same, run_sql
 from tripkit.plans import reports
 
 CASES = [

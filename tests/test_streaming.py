@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import assert_same, run_sql
+from tests.duckdb_check import assert_same, run_sql
 from tripkit.operators import resubmissions as RS
 from tripkit.operators import routes as R
 from tripkit.operators.cleaning import clean_trips, filter_valid_locations

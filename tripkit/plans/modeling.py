@@ -267,7 +267,7 @@ def baseline_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ DuckDB SQL
-# Reference SQL for the deterministic feature tables (fitted models have
+# DuckDB SQL stating the deterministic feature tables (fitted models have
 # none; their tests check optimality and error bounds instead).
 
 
