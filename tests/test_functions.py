@@ -94,3 +94,12 @@ def test_single_rule_filters_match_rules(spark, sf_small):
         C.filter_distance(C.filter_fare(C.drop_missing_required(raw))))))))
     assert chained.count() == C.clean_trips(raw).count()
     assert C.apply_rule(raw, "fare").count() == C.filter_fare(raw).count()
+
+
+def test_zone_validity_and_location_quality(spark):
+    df = spark.createDataFrame(
+        [(None, 10), (0, 10), (-1, 10), (5, 10), (264, 265)], "PULocationID int, DOLocationID int"
+    )
+    assert sorted(r.PULocationID for r in C.filter_valid_locations(df).collect()) == [5, 264]
+    q = P.location_quality(df).first()
+    assert (q.null_or_zero_pickup, q.null_or_zero_dropoff, q.valid_trips) == (2, 0, 2)
