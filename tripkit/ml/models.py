@@ -8,6 +8,7 @@ executors without recomputing from the start.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -33,20 +34,29 @@ FEATURES = "features"
 DEFAULT_GRID: tuple[tuple[int, int], ...] = ((3, 20), (3, 50), (5, 20), (5, 50))
 
 
-def spread_for_training(df: DataFrame, key: str = "trip_id") -> DataFrame:
-    """Spread training rows over all cores when they sit in fewer partitions.
+def spread_for_training(
+    df: DataFrame, key: str = "trip_id", rows_per_partition: int = 25_000
+) -> DataFrame:
+    """Spread a small training input over enough cores.
 
     Tree learners run one task per partition for every tree level and every
-    boosting round; a small input read from one or two files would otherwise
-    train on one or two cores. Rows are hash-partitioned on ``key`` and sorted
-    within partitions, so the layout, and with it bootstrap sampling, is the
-    same on every run. Inputs that already have enough partitions are left
-    alone, so large inputs pay no extra shuffle.
+    boosting round. An input read from one or two files would train on one
+    or two cores, while splitting a tiny input only adds task overhead. When
+    the input has fewer partitions than the cluster has cores, it is counted
+    and hash-partitioned on ``key`` into about one partition per
+    ``rows_per_partition`` rows (at most one per core), sorted within
+    partitions so the layout, and with it bootstrap sampling, is the same on
+    every run. Inputs that already have a partition per core are left alone,
+    so large inputs pay neither the count nor a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
+        return df
+    target = min(cores, max(1, math.ceil(df.count() / rows_per_partition)))
+    if target <= current:
         return df
-    return df.repartition(cores, key).sortWithinPartitions(key)
+    return df.repartition(target, key).sortWithinPartitions(key)
 
 
 def fit_linear(train: DataFrame, features: str = FEATURES, label: str = LABEL) -> LinearRegressionModel:
