@@ -183,3 +183,13 @@ def written_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, [table_path(data_dir, "trip_records")], workspace.run_dir(spark, "clean_trips")
     )
     return run.quarantine(spark)
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "clean_trip_records",
+    "quarantine_rejected_trips",
+    "cleaning_funnel",
+    "cleaning_funnel_by_file",
+    "written_quarantine",
+)

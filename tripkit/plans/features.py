@@ -84,6 +84,7 @@ def trip_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride type, distance band and the airport, same-zone and store-and-forward flags of every trip."""
     df = X.category_features(raw_trips(spark, data_dir))
     return df.select(
         "trip_id",
@@ -96,6 +97,7 @@ def trip_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip and fare ratios of every trip, each with its own zero and NULL guard."""
     df = X.ratio_features(X.trip_duration(raw_trips(spark, data_dir)))
     return df.select(
         "trip_id",
@@ -109,6 +111,7 @@ def trip_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_transformed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log, square-root-log and interaction features of every trip."""
     df = X.transformed_features(raw_trips(spark, data_dir))
     return df.select(
         "trip_id",
@@ -136,3 +139,15 @@ def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.preview_rows(
         clean_trip_table(spark, data_dir), ["trip_id", "tip_amount"], n=50, key="trip_id"
     )
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "trip_calendar_features",
+    "trip_category_features",
+    "trip_ratio_features",
+    "trip_transformed_features",
+    "sample_trips",
+    "fare_distance_sample",
+    "preview_trips",
+)

@@ -62,11 +62,13 @@ def _indexed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, i
 
 
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency-ranked indices of the four categorical columns of clean trips."""
     indexed, _ = _indexed(spark, data_dir)
     return indexed.select("trip_id", *[f"{c}_idx" for c in MF.CATEGORICAL_COLUMNS])
 
 
 def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot arrays (last category dropped) of the four indexed categorical columns."""
     indexed, sizes = _indexed(spark, data_dir)
     return MF.one_hot_categories(indexed, sizes).select(
         "trip_id", *[f"{c}_vec" for c in MF.CATEGORICAL_COLUMNS]
@@ -365,3 +367,23 @@ FROM c
 {_JOINS_SQL}
 CROSS JOIN sizes
 """
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "assemble_features",
+    "standardize_features",
+    "scale_features",
+    "index_categories",
+    "one_hot_categories",
+    "train_test_split",
+    "fit_linear",
+    "fit_random_forest",
+    "fit_gbt",
+    "tune_gbt",
+    "predict_tips",
+    "tip_model_training",
+    "tip_model_leak_free",
+    "tip_model_notebook_study",
+    "baseline_tip_model",
+)

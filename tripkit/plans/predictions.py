@@ -55,16 +55,29 @@ COMPARE_MODELS_SQL = "\nUNION ALL\n".join(
 
 
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored linear, forest, boosted and tuned predictions per trip scored by all four, with the trip's tip."""
     return E.align_predictions(model_scores(spark, data_dir), raw_trips(spark, data_dir))
 
 
 def blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest and boosted predictions per trip with their mean, final_prediction, and the true tip."""
     return E.blend_predictions(align_predictions(spark, data_dir))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n, RMSE and R² of the blended stored predictions against the true tips."""
     return E.regression_metrics(blend_predictions(spark, data_dir))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """n, RMSE and R² of each stored model and of the forest/boosted blend."""
     return E.compare_models(align_predictions(spark, data_dir))
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "align_predictions",
+    "blend_predictions",
+    "regression_metrics",
+    "compare_models",
+)

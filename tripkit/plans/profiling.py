@@ -140,18 +140,22 @@ FROM trip_records GROUP BY 1
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the raw and the cleaned trip table, from one scan."""
     return P.dataset_shape(raw_trips(spark, data_dir))
 
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample stddev, min and max of seven key columns, raw and cleaned."""
     return P.describe_columns(raw_trips(spark, data_dir))
 
 
 def skewness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population skewness of the continuous trip columns of clean trips."""
     return P.skewness_profile(clean_trip_table(spark, data_dir))
 
 
 def transformed_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skewness of the log and square-root-log columns of clean trips."""
     return P.transformed_skewness(clean_trip_table(spark, data_dir))
 
 
@@ -160,6 +164,7 @@ def _transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, IQR fences and outlier counts of the five model features."""
     return P.iqr_outlier_summary(_transformed(spark, data_dir))
 
 
@@ -169,14 +174,17 @@ def approx_iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five outlying trips with the smallest trip_id for each model feature."""
     return P.iqr_outlier_rows(_transformed(spark, data_dir))
 
 
 def value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histograms (50 and 30 bins) of the log columns of clean trips."""
     return P.value_histograms(_transformed(spark, data_dir))
 
 
 def per_file_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positive-fare non-negative-tip rows and clean rows per source file."""
     return P.per_file_validity(raw_trips(spark, data_dir))
 
 
@@ -186,3 +194,18 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     Works whether ``trip_records.parquet`` is one file or a folder of parts.
     """
     return list_files(spark, exact_glob(table_path(data_dir, "trip_records")), glob="*.parquet")
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "dataset_shape",
+    "describe_columns",
+    "skewness_profile",
+    "transformed_skewness",
+    "iqr_outlier_summary",
+    "approx_iqr_outlier_summary",
+    "iqr_outlier_rows",
+    "value_histograms",
+    "per_file_validity",
+    "file_inventory",
+)

@@ -151,18 +151,22 @@ DEMAND_MATRIX_SQL = _matrix_sql("count(*)", "BIGINT", all_days=True)
 
 
 def overall_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare and mean distance of all clean trips."""
     return A.overall_averages(clean_trip_table(spark, data_dir))
 
 
 def ride_type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare, distance, duration and tip of solo and group rides."""
     return A.ride_type_stats(clean_trip_table(spark, data_dir))
 
 
 def passenger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare, distance, duration and tip per passenger count."""
     return A.passenger_stats(clean_trip_table(spark, data_dir))
 
 
 def tip_ratio_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-trip tip/fare ratio per passenger count."""
     return A.tip_ratio_by_passengers(clean_trip_table(spark, data_dir))
 
 
@@ -188,22 +192,27 @@ def ride_type_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare, mean distance and trips per pickup hour."""
     return A.hourly_trends(clean_trip_table(spark, data_dir))
 
 
 def weekday_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare, mean distance and trips per pickup weekday (1 = Sunday)."""
     return A.weekday_trends(clean_trip_table(spark, data_dir))
 
 
 def monthday_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare, mean distance and trips per day of month, pooled over months."""
     return A.monthday_trends(clean_trip_table(spark, data_dir))
 
 
 def fare_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare and trips per passenger count."""
     return A.fare_by_passengers(clean_trip_table(spark, data_dir))
 
 
 def fare_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fare and trips per meter vendor."""
     return A.fare_by_vendor(clean_trip_table(spark, data_dir))
 
 
@@ -214,30 +223,37 @@ def temporal_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per pickup hour, for the demand line chart."""
     return A.trips_per_hour(clean_trip_table(spark, data_dir))
 
 
 def tip_by_distance_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip per right-closed distance band, bands in natural order."""
     return A.tip_by_distance_bin(clean_trip_table(spark, data_dir))
 
 
 def payment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per payment type code, most frequent first."""
     return A.payment_distribution(clean_trip_table(spark, data_dir))
 
 
 def tip_percentage_by_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip as a percentage of fare per passenger count."""
     return A.tip_percentage_by_passengers(clean_trip_table(spark, data_dir))
 
 
 def passengers_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean passenger count per pickup hour."""
     return A.passengers_by_hour(clean_trip_table(spark, data_dir))
 
 
 def revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total revenue by weekday (rows) and pickup hour (h0..h23)."""
     return A.revenue_matrix(clean_trip_table(spark, data_dir))
 
 
 def demand_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by weekday and pickup hour; always seven weekday rows, Monday first."""
     return A.demand_matrix(clean_trip_table(spark, data_dir))
 
 
@@ -366,3 +382,26 @@ def visual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return visual_report_tables(clean_trip_table(spark, data_dir))
 
 
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "overall_averages",
+    "ride_type_stats",
+    "passenger_stats",
+    "tip_ratio_by_passengers",
+    "passenger_behaviour_report",
+    "ride_type_behaviour",
+    "hourly_trends",
+    "weekday_trends",
+    "monthday_trends",
+    "fare_by_passengers",
+    "fare_by_vendor",
+    "temporal_trend_report",
+    "trips_per_hour",
+    "tip_by_distance_bin",
+    "payment_distribution",
+    "tip_percentage_by_passengers",
+    "passengers_by_hour",
+    "revenue_matrix",
+    "demand_matrix",
+    "visual_report",
+)

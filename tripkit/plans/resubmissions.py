@@ -65,3 +65,9 @@ def apply_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = current_clean_trips(raw_trips(spark, data_dir), resubmissions(spark, data_dir))
     merged.write.parquet(out)
     return spark.read.schema(TRIP_SCHEMA).parquet(out)
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "apply_trip_resubmissions",
+)

@@ -183,54 +183,67 @@ def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with 50+ trips and the longest mean duration."""
     return R.longest_routes(_routes(spark, data_dir))
 
 
 def shortest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with 50+ trips and the shortest mean duration."""
     return R.shortest_routes(_routes(spark, data_dir))
 
 
 def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed (ratio of means) of routes with 30+ trips, values to 2 decimals."""
     return R.route_efficiency(_routes(spark, data_dir))
 
 
 def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with 30+ trips and the highest mean speed."""
     return R.fastest_routes(R.route_efficiency(_routes(spark, data_dir)))
 
 
 def slowest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 routes with 30+ trips and the lowest mean speed."""
     return R.slowest_routes(R.route_efficiency(_routes(spark, data_dir)))
 
 
 def same_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 zones with the most same-zone trips and their mean distance, duration and fare."""
     return R.same_zone_stats(valid_trip_table(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 zones where most valid trips start."""
     return R.top_pickup_zones(valid_trip_table(spark, data_dir))
 
 
 def top_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 zones where most valid trips end."""
     return R.top_dropoff_zones(valid_trip_table(spark, data_dir))
 
 
 def zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 zones with the most pickups plus dropoffs of valid trips."""
     return R.zone_activity(valid_trip_table(spark, data_dir))
 
 
 def top_route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 most frequent pickup-dropoff pairs, as heatmap cells in long form."""
     return R.top_route_matrix(clean_trip_table(spark, data_dir))
 
 
 def top_fare_per_mile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 pickup zones with the highest mean fare per mile."""
     return R.top_fare_per_mile_zones(clean_trip_table(spark, data_dir))
 
 
 def route_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 busiest pickup-dropoff pairs as weighted directed edges."""
     return R.route_graph_edges(clean_trip_table(spark, data_dir))
 
 
 def route_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones touched by the 20 busiest route edges."""
     return R.route_graph_vertices(R.route_graph_edges(clean_trip_table(spark, data_dir)))
 
 
@@ -245,6 +258,7 @@ def same_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips with NULL-or-zero pickup or dropoff zone, and those with both zones valid."""
     return P.location_quality(clean_trip_table(spark, data_dir))
 
 
@@ -312,3 +326,27 @@ def route_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = workspace.run_dir(spark, "route_study")
     paths = write_tables(dict(vars(study)), folder)
     return spark.read.parquet(paths["route_summary"])
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "route_stats",
+    "top_routes",
+    "longest_routes",
+    "shortest_routes",
+    "route_efficiency",
+    "fastest_routes",
+    "slowest_routes",
+    "same_zone_stats",
+    "top_pickup_zones",
+    "top_dropoff_zones",
+    "zone_activity",
+    "top_route_matrix",
+    "top_fare_per_mile_zones",
+    "route_graph_edges",
+    "route_graph_vertices",
+    "route_speed_spread",
+    "same_zone_share",
+    "location_quality",
+    "route_analysis_report",
+)

@@ -74,3 +74,12 @@ def stream_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     source = exact_glob(table_path(data_dir, "trip_resubmissions"))
     run_to_completion(J.start_resubmission_stream(spark, source, output, checkpoint))
     return J.read_current_trips(spark, raw_trips(spark, data_dir), output)
+
+
+# Jobs of this module that take (spark, data_dir).
+JOBS: tuple[str, ...] = (
+    "stream_clean_trip_records",
+    "stream_hourly_demand",
+    "stream_zone_activity",
+    "stream_trip_resubmissions",
+)
