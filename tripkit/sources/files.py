@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BYTES_PER_MB = 1024 * 1024
@@ -12,28 +12,32 @@ def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> D
     """List data files at ``path`` with their size, count and total size.
 
     ``path`` may be a folder (searched recursively), a file, or a glob.
-
     The ``binaryFile`` source lists files in parallel on the cluster; only the
     ``path`` and ``length`` columns are selected, so file contents are never
     read. One row per file: ``file_name``, ``size_bytes``, ``size_mb`` and the
-    folder totals ``file_count`` and ``total_size_mb`` (bytes / 1024^2).
+    totals of the folder holding it, ``file_count`` and ``total_size_mb``
+    (bytes / 1024^2). Totals are a grouped aggregate joined back on the
+    folder, so no step gathers the whole listing into one task.
     """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "length")
         .select(
+            F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),
             F.element_at(F.split("path", "/"), -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
         )
     )
-    everything = Window.partitionBy()
-    return files.select(
+    totals = files.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("file_count"),
+        (F.sum("size_bytes") / BYTES_PER_MB).alias("total_size_mb"),
+    )
+    return files.join(totals, "folder").select(
         "file_name",
         "size_bytes",
         (F.col("size_bytes") / BYTES_PER_MB).alias("size_mb"),
-        F.count(F.lit(1)).over(everything).alias("file_count"),
-        (F.sum("size_bytes").over(everything) / BYTES_PER_MB).alias("total_size_mb"),
+        "file_count",
+        "total_size_mb",
     )
