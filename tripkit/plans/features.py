@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripkit.functions import features as X
 from tripkit.operators import sampling as S
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
-from tripkit.plans.profiling import _log_sql, _sqrt_log_sql
+from tripkit.plans.profiling import log_sql, sqrt_log_sql
 from tripkit.plans.tables import clean_trip_table, raw_trips
 
 _DUR_SQL = "date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0"
@@ -51,12 +51,12 @@ FROM trip_records
 
 TRIP_TRANSFORMED_FEATURES_SQL = f"""
 SELECT trip_id,
-  {_log_sql('trip_distance')} AS log_trip_distance,
-  {_log_sql('fare_amount')} AS log_fare_amount,
-  {_log_sql('tolls_amount')} AS log_tolls_amount,
-  {_log_sql('Airport_fee')} AS log_Airport_fee,
-  {_log_sql('passenger_count')} AS log_passenger_count,
-  {_sqrt_log_sql('trip_distance')} AS sqrt_log_trip_distance,
+  {log_sql('trip_distance')} AS log_trip_distance,
+  {log_sql('fare_amount')} AS log_fare_amount,
+  {log_sql('tolls_amount')} AS log_tolls_amount,
+  {log_sql('Airport_fee')} AS log_Airport_fee,
+  {log_sql('passenger_count')} AS log_passenger_count,
+  {sqrt_log_sql('trip_distance')} AS sqrt_log_trip_distance,
   fare_amount * trip_distance AS fare_x_distance,
   ({_DUR_SQL}) * trip_distance AS duration_x_distance
 FROM trip_records

@@ -22,7 +22,7 @@ from tripkit.operators import predictions as E
 from tripkit.operators import profiling as P
 from tripkit.operators.sampling import assign_split
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL, not_nan_sql
-from tripkit.plans.profiling import _log_sql, _sqrt_log_sql
+from tripkit.plans.profiling import log_sql, sqrt_log_sql
 from tripkit.plans.tables import clean_trip_table
 
 SEED = 42
@@ -277,11 +277,11 @@ _DUR = "(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0
 _HOUR = "hour(tpep_pickup_datetime)"
 _DOW = "(dayofweek(tpep_pickup_datetime) + 1)"
 _FEATURE_SQL: tuple[tuple[str, str], ...] = (
-    ("sqrt_log_trip_distance", _sqrt_log_sql("trip_distance")),
-    ("log_fare_amount", _log_sql("fare_amount")),
-    ("log_tolls_amount", _log_sql("tolls_amount")),
-    ("log_Airport_fee", _log_sql("Airport_fee")),
-    ("log_passenger_count", _log_sql("passenger_count")),
+    ("sqrt_log_trip_distance", sqrt_log_sql("trip_distance")),
+    ("log_fare_amount", log_sql("fare_amount")),
+    ("log_tolls_amount", log_sql("tolls_amount")),
+    ("log_Airport_fee", log_sql("Airport_fee")),
+    ("log_passenger_count", log_sql("passenger_count")),
     ("trip_duration_minutes", _DUR),
     ("pickup_hour", _HOUR),
     ("pickup_dayofweek", _DOW),

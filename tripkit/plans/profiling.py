@@ -53,17 +53,19 @@ def _skew_sql(source: str, exprs: list[tuple[str, str]]) -> str:
 SKEWNESS_PROFILE_SQL = _skew_sql(f"({CLEAN_TRIPS_SQL})", [(c, c) for c in P.SKEW_COLUMNS])
 
 
-def _log_sql(c: str) -> str:
+def log_sql(c: str) -> str:
+    """DuckDB ln(1 + c), NULL when c <= -1 (as Spark's ``log1p``)."""
     return f"(CASE WHEN {c} > -1 THEN ln(1 + {c}) END)"
 
 
-def _sqrt_log_sql(c: str) -> str:
-    return f"(CASE WHEN {_log_sql(c)} < 0 THEN 'NaN'::DOUBLE ELSE sqrt({_log_sql(c)}) END)"
+def sqrt_log_sql(c: str) -> str:
+    """DuckDB sqrt(ln(1 + c)), NaN below zero (as Spark's ``sqrt``)."""
+    return f"(CASE WHEN {log_sql(c)} < 0 THEN 'NaN'::DOUBLE ELSE sqrt({log_sql(c)}) END)"
 
 
 TRANSFORMED_EXPRS_SQL: list[tuple[str, str]] = [
-    (f"log_{c}", _log_sql(c)) for c in X.LOG_SOURCE_COLUMNS
-] + [("sqrt_log_trip_distance", _sqrt_log_sql("trip_distance"))]
+    (f"log_{c}", log_sql(c)) for c in X.LOG_SOURCE_COLUMNS
+] + [("sqrt_log_trip_distance", sqrt_log_sql("trip_distance"))]
 
 TRANSFORMED_SKEWNESS_SQL = _skew_sql(f"({CLEAN_TRIPS_SQL})", TRANSFORMED_EXPRS_SQL)
 
