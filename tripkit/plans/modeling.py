@@ -171,13 +171,19 @@ def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("trip_id", "rf_pred", "gbt_pred", "final_prediction")
 
 
-def _model_comparison(parts: Split, tune_parallelism: int = 4) -> DataFrame:
-    """Fit all five models on the train rows; test metrics per model."""
-    linear = MM.fit_linear(parts.train)
-    rf = MM.fit_random_forest(parts.train, seed=SEED)
-    gbt = MM.fit_gbt(parts.train, max_iter=100, seed=SEED)
-    tuned = MM.tune_gbt(parts.train, seed=SEED, parallelism=tune_parallelism).model
-    scored = parts.test
+def fit_and_compare(train: DataFrame, test: DataFrame, tune_parallelism: int = 4) -> DataFrame:
+    """Fit linear, forest, boosted and tuned models on ``train``; test metrics.
+
+    All four models score the same ``test`` rows one after another, each into
+    its own column, and the blend is the mean of the forest and the untuned
+    boosted model. One pass over the scored rows gives n, RMSE and R² per
+    model. ``train`` should be persisted by the caller.
+    """
+    linear = MM.fit_linear(train)
+    rf = MM.fit_random_forest(train, seed=SEED)
+    gbt = MM.fit_gbt(train, max_iter=100, seed=SEED)
+    tuned = MM.tune_gbt(train, seed=SEED, parallelism=tune_parallelism).model
+    scored = test
     for model, col in ((linear, "linear_pred"), (rf, "rf_pred"), (gbt, "gbt_pred"), (tuned, "tuned_gbt_pred")):
         scored = MM.score(model, scored, col)
     metrics = E.compare_models(scored)
@@ -187,7 +193,7 @@ def _model_comparison(parts: Split, tune_parallelism: int = 4) -> DataFrame:
 def tip_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear, forest, boosted, tuned and blended models on the 15-feature set."""
     parts = split_rows(assembled_rows(spark, data_dir, "full"))
-    out = _model_comparison(parts)
+    out = fit_and_compare(parts.train, parts.test)
     parts.release()
     return out
 
@@ -200,7 +206,7 @@ def tip_model_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     what the models learn from the trip itself.
     """
     parts = split_rows(assembled_rows(spark, data_dir, "leak_free"))
-    out = _model_comparison(parts)
+    out = fit_and_compare(parts.train, parts.test)
     parts.release()
     return out
 
@@ -225,7 +231,7 @@ def notebook_study(clean: DataFrame) -> NotebookStudy:
     rows = MF.fare_tip_rows(clean)
     assembled = MF.assemble_features(rows, "transformed", handle_invalid="skip", key="trip_id")
     parts = split_rows(assembled)
-    models = _model_comparison(parts)
+    models = fit_and_compare(parts.train, parts.test)
     parts.release()
     return NotebookStudy(
         raw_skewness=P.skewness_profile(clean),
