@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripkit import workspace
 from tripkit.operators import profiling as P
-from tripkit.operators.cleaning import filter_valid_locations
 from tripkit.operators import routes as R
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
 from tripkit.plans.tables import clean_trip_table, valid_trip_table
