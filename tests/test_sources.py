@@ -50,3 +50,19 @@ def test_union_keeps_duplicates_and_fills_missing(spark, sf_small):
     both = union_trips(raw, part)
     assert both.count() == 2 * raw.count()
     assert both.filter("Airport_fee IS NULL").count() >= raw.count()
+
+
+def test_per_file_validity_by_physical_file(spark, sf_small):
+    from tripkit.operators.profiling import per_file_validity
+
+    folder = tempfile.mkdtemp(prefix="tripkit-files-")
+    table = pq.read_table(table_path(sf_small, "trip_records"))
+    for m in ("03", "04"):
+        part = table.filter(pc.equal(table["source_file"], f"trips_2024-{m}.parquet"))
+        pq.write_table(part, os.path.join(folder, f"trips_2024-{m}.parquet"))
+    raw = read_trips(spark, folder)
+    by_file = {os.path.basename(r.source_file): r for r in per_file_validity(raw, physical_files=True).collect()}
+    by_column = {r.source_file: r for r in per_file_validity(raw).collect()}
+    assert set(by_file) == set(by_column) == {"trips_2024-03.parquet", "trips_2024-04.parquet"}
+    for name in by_file:
+        assert tuple(by_file[name])[1:] == tuple(by_column[name])[1:]

@@ -343,10 +343,23 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
     return value_histograms(df, [(c, bins) for c in cols])
 
 
-def per_file_validity(raw: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+def per_file_validity(
+    raw: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, physical_files: bool = False
+) -> DataFrame:
     """Per source file: all rows, rows with a positive fare and non-negative
-    tip, and clean rows. Rows count in the file that carried them."""
-    return raw.groupBy("source_file").agg(
+    tip, and clean rows. Rows count in the file that carried them.
+
+    By default files are told apart by the ``source_file`` column. With
+    ``physical_files=True`` they are the files Spark actually read (the
+    ``_metadata.file_path`` of a Parquet scan), for tables whose files were
+    re-batched after delivery; ``raw`` must then come straight from a scan.
+    """
+    key = (
+        F.col("_metadata.file_path").alias("source_file")
+        if physical_files
+        else F.col("source_file")
+    )
+    return raw.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(fare_tip_valid_col(), F.lit(False))).alias("fare_tip_valid_rows"),
         F.count_if(is_clean_col(rules)).alias("clean_rows"),
