@@ -49,8 +49,12 @@ def spread_for_training(
     every run. Inputs that already have a partition per core are left alone,
     so large inputs pay neither the count nor a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) leave layout to Spark.
+        return df
     if current >= cores:
         return df
     target = min(cores, max(1, math.ceil(df.count() / rows_per_partition)))
