@@ -29,6 +29,8 @@ CASES = [
     (routes.location_quality, routes.LOCATION_QUALITY_SQL, None, None),
     (routes.route_speed_spread, routes.ROUTE_SPEED_SPREAD_SQL, None, None),
     (routes.same_zone_share, routes.SAME_ZONE_SHARE_SQL, None, None),
+    (routes.hourly_speed_profile, routes.HOURLY_SPEED_PROFILE_SQL, ["day_of_week", "hour"], None),
+    (routes.monthly_route_stats, routes.MONTHLY_ROUTE_STATS_SQL, ["pickup_month", "PULocationID", "DOLocationID"], None),
     (
         routes.route_analysis_report,
         routes.ROUTE_SUMMARY_SQL,

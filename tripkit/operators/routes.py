@@ -372,3 +372,45 @@ def same_zone_from_pairs(pairs: DataFrame, k: int = 15) -> DataFrame:
             round_half_up("avg_fare", 2).alias("avg_fare"),
         )
     )
+
+
+def hourly_speed_profile(valid: DataFrame) -> DataFrame:
+    """Trips and mean speed per pickup weekday (1 = Sunday) and hour.
+
+    Speed is a ratio of means, as for routes: mean distance / (mean minutes /
+    60), over trips with a positive duration; NULL when a cell has none.
+    Shows when the city is slow, the time pattern behind route speeds.
+    """
+    duration = X.duration_minutes_col()
+    moving = duration > 0
+    cells = valid.groupBy(
+        F.dayofweek(X.PICKUP).alias("day_of_week"), F.hour(X.PICKUP).alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.avg(F.when(moving, F.col("trip_distance"))).alias("d"),
+        F.avg(F.when(moving, duration)).alias("m"),
+    )
+    return cells.select(
+        "day_of_week",
+        "hour",
+        "trip_count",
+        F.when(F.col("m") > 0, F.col("d") / (F.col("m") / 60)).alias("avg_speed_mph"),
+    )
+
+
+def monthly_route_stats(valid: DataFrame, min_trips: int = 20) -> DataFrame:
+    """:func:`route_stats` per pickup month (1-12, pooled over years).
+
+    Routes with at least ``min_trips`` trips in that month; unrounded means.
+    Shows how the common, long and fast routes change over the year.
+    """
+    return (
+        valid.groupBy(F.month(X.PICKUP).alias("pickup_month"), PU, DO)
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.avg("trip_distance").alias("avg_distance"),
+            F.avg(X.duration_minutes_col()).alias("avg_duration_minutes"),
+            F.avg("fare_amount").alias("avg_fare"),
+        )
+        .filter(F.col("trip_count") >= min_trips)
+    )

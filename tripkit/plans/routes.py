@@ -151,6 +151,23 @@ SELECT count(*) AS n_routes, max(speed) AS max_speed_mph, min(speed) AS min_spee
        max(speed) / min(speed) AS speed_spread FROM e
 """
 
+HOURLY_SPEED_PROFILE_SQL = f"""
+SELECT CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+       CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
+       count(*) AS trip_count,
+       CASE WHEN avg(dur) FILTER (WHERE dur > 0) > 0
+            THEN avg(trip_distance) FILTER (WHERE dur > 0) / (avg(dur) FILTER (WHERE dur > 0) / 60)
+       END AS avg_speed_mph
+FROM ({VALID_TRIPS_SQL}) v GROUP BY 1, 2
+"""
+
+MONTHLY_ROUTE_STATS_SQL = f"""
+SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, PULocationID, DOLocationID,
+       count(*) AS trip_count, avg(trip_distance) AS avg_distance,
+       avg(dur) AS avg_duration_minutes, avg(fare_amount) AS avg_fare
+FROM ({VALID_TRIPS_SQL}) v GROUP BY 1, 2, 3 HAVING count(*) >= 20
+"""
+
 SAME_ZONE_SHARE_SQL = f"""
 SELECT count(*) AS valid_trips,
        count(*) FILTER (WHERE PULocationID = DOLocationID) AS same_zone_trips,
@@ -251,6 +268,16 @@ def route_speed_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.route_speed_spread(_routes(spark, data_dir))
 
 
+def hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and mean speed of valid trips per pickup weekday and hour."""
+    return R.hourly_speed_profile(valid_trip_table(spark, data_dir))
+
+
+def monthly_route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route statistics per pickup month for routes with 20+ trips that month."""
+    return R.monthly_route_stats(valid_trip_table(spark, data_dir))
+
+
 def same_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of valid trips that start and end in the same zone."""
     return R.same_zone_share(valid_trip_table(spark, data_dir))
@@ -346,6 +373,8 @@ JOBS: tuple[str, ...] = (
     "route_graph_vertices",
     "route_speed_spread",
     "same_zone_share",
+    "hourly_speed_profile",
+    "monthly_route_stats",
     "location_quality",
     "route_analysis_report",
 )
