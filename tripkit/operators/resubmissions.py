@@ -16,10 +16,10 @@ table is not shuffled; otherwise it is one full outer join on ``trip_id``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit import workspace
 from tripkit.schema import TRIP_COLUMNS, TRIP_VALUE_COLUMNS
 
 CHANGE_KINDS: tuple[str, ...] = ("correction", "void")
@@ -107,15 +107,13 @@ def merge_latest(
     """Apply one latest message per trip (as from :func:`latest_messages`).
 
     The latest messages are counted first; when there are at most
-    ``broadcast_limit`` of them they are broadcast (:func:`merge_broadcast`)
-    and the trip table is never shuffled, otherwise one full outer join
-    shuffles both sides (:func:`merge_shuffled`). Returns the trip columns;
-    no cleaning is applied.
+    ``broadcast_limit`` of them they are checkpointed and broadcast
+    (:func:`merge_broadcast`) and the trip table is never shuffled, otherwise
+    one full outer join shuffles both sides (:func:`merge_shuffled`). Returns
+    the trip columns; no cleaning is applied.
     """
-    if broadcast_limit > 0:
-        latest = latest.persist(StorageLevel.MEMORY_AND_DISK)
-        if latest.count() <= broadcast_limit:
-            return merge_broadcast(trips, latest)
+    if broadcast_limit > 0 and latest.count() <= broadcast_limit:
+        return merge_broadcast(trips, workspace.checkpointed(latest))
     return merge_shuffled(trips, latest)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -318,7 +317,7 @@ def visual_report_tables(clean: DataFrame, top_pairs: int = 10, top_edges: int =
     cells), pickup zones by mean fare per mile (top 10), and the busiest
     route edges and their vertices (the zone graph).
     """
-    cells = chart_cells(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = workspace.checkpointed(chart_cells(clean))
 
     def chart(name: str, value: str, out: str | None = None) -> DataFrame:
         return cells.filter(F.col("chart") == name).select(

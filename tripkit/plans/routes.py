@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -310,11 +309,11 @@ def route_study(clean: DataFrame) -> RouteStudy:
 
     Trips are aggregated once per (pickup, dropoff) pair, invalid zones
     included; that summary has at most tens of thousands of rows and is
-    persisted. Location quality, zone counts, zone activity, route statistics
+    checkpointed once. Location quality, zone counts, zone activity, route statistics
     and same-zone trips are all derived from it, so the trips are read once
     however many tables the study reports.
     """
-    pairs = R.pair_summary(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    pairs = workspace.checkpointed(R.pair_summary(clean))
     routes = R.routes_from_pairs(pairs, min_trips=10)
     activity = R.zone_activity_from_pairs(pairs)
     efficiency = R.route_efficiency(routes)

@@ -48,6 +48,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df):
+    """Materialise a small, reused DataFrame in the checkpoint folder.
+
+    ``DataFrame.checkpoint`` writes it once to the shared checkpoint folder
+    and cuts its lineage: later readers scan the written copy, and losing an
+    executor loses nothing. Only for results of bounded size.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/tripkit/{job}-{uuid.uuid4().hex[:12]}"
