@@ -20,6 +20,7 @@ CASES = [
     (reports.payment_distribution, reports.PAYMENT_DISTRIBUTION_SQL, ["payment_type"]),
     (reports.tip_percentage_by_passengers, reports.TIP_PERCENTAGE_BY_PASSENGERS_SQL, ["passenger_count"]),
     (reports.passengers_by_hour, reports.PASSENGERS_BY_HOUR_SQL, ["hour"]),
+    (reports.zone_tip_profile, reports.ZONE_TIP_PROFILE_SQL, ["PULocationID"]),
     (reports.revenue_matrix, reports.REVENUE_MATRIX_SQL, ["day_name"]),
     (reports.demand_matrix, reports.DEMAND_MATRIX_SQL, ["day_name"]),
 ]

@@ -257,3 +257,20 @@ def weekday_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [(d, i) for i, d in enumerate(DAY_NAMES)], "day_name string, day_order int"
     )
+
+
+def zone_tip_profile(clean: DataFrame, min_trips: int = 100, card_type: int = 1) -> DataFrame:
+    """Mean tip percentage of card trips per pickup zone with enough of them.
+
+    Cash tips are mostly not recorded, so only card trips (payment type 1)
+    say anything about tipping. Zones need ``min_trips`` card trips.
+    """
+    return (
+        clean.filter(F.col("payment_type") == card_type)
+        .groupBy("PULocationID")
+        .agg(
+            F.count(F.lit(1)).alias("card_trips"),
+            F.avg(X.tip_percentage_col()).alias("avg_tip_percentage"),
+        )
+        .filter(F.col("card_trips") >= min_trips)
+    )

@@ -124,6 +124,14 @@ FROM ({CLEAN_TRIPS_DERIVED_SQL}) c GROUP BY 1
 """
 
 
+ZONE_TIP_PROFILE_SQL = f"""
+SELECT PULocationID, count(*) AS card_trips,
+       avg(CASE WHEN fare_amount > 0 THEN tip_amount / fare_amount * 100 ELSE 0 END) AS avg_tip_percentage
+FROM ({CLEAN_TRIPS_SQL}) c WHERE payment_type = 1
+GROUP BY 1 HAVING count(*) >= 100
+"""
+
+
 def _matrix_sql(value: str, cast: str, all_days: bool) -> str:
     cells = ",\n  ".join(
         f"CAST({value} FILTER (WHERE hr = {h}) AS {cast}) AS h{h}" for h in range(24)
@@ -246,6 +254,11 @@ def passengers_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.passengers_by_hour(clean_trip_table(spark, data_dir))
 
 
+def zone_tip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tip percentage of card trips per pickup zone with 100+ card trips."""
+    return A.zone_tip_profile(clean_trip_table(spark, data_dir))
+
+
 def revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue by weekday (rows) and pickup hour (h0..h23)."""
     return A.revenue_matrix(clean_trip_table(spark, data_dir))
@@ -400,6 +413,7 @@ JOBS: tuple[str, ...] = (
     "payment_distribution",
     "tip_percentage_by_passengers",
     "passengers_by_hour",
+    "zone_tip_profile",
     "revenue_matrix",
     "demand_matrix",
     "visual_report",
