@@ -127,3 +127,16 @@ def test_leak_free_comparison_has_every_model(spark, sf_small):
     assert set(rows) == {"linear", "random_forest", "gbt", "tuned_gbt", "blend"}
     assert len({r.n_test for r in rows.values()}) == 1
     assert rows["blend"].rmse <= (rows["random_forest"].rmse + rows["gbt"].rmse) / 2 + 1e-12
+
+
+def test_notebook_study_writes_profiles_and_compares_models(spark, sf_small):
+    import os
+
+    models = modeling.tip_model_notebook_study(spark, sf_small)
+    rows = {r.model: r for r in models.collect()}
+    assert set(rows) == {"linear", "random_forest", "gbt", "tuned_gbt", "blend"}
+    assert len({r.n_test for r in rows.values()}) == 1
+    folder = os.path.dirname(models.inputFiles()[0].removeprefix("file:").rstrip("/").rsplit("/", 1)[0])
+    assert sorted(os.listdir(folder)) == sorted(
+        ["raw_skewness", "transformed_skewness", "outliers", "histograms", "models"]
+    )
