@@ -140,3 +140,24 @@ def test_notebook_study_writes_profiles_and_compares_models(spark, sf_small):
     assert sorted(os.listdir(folder)) == sorted(
         ["raw_skewness", "transformed_skewness", "outliers", "histograms", "models"]
     )
+
+
+def test_boosted_model_beats_the_mean_on_every_test_row(spark, sf_small):
+    data = _training(sf_small)
+    split = {r.trip_id: r.split for r in modeling.train_test_split(spark, sf_small).collect()}
+    train_y = [data[i][1] for i in data if split[i] == "train"]
+    rows = modeling.fit_gbt(spark, sf_small).collect()
+    test_ids = {i for i in data if split[i] == "test"}
+    assert {r.trip_id for r in rows} == test_ids and len(rows) == len(test_ids)
+    mean = float(np.mean(train_y))
+    model_rmse = math.sqrt(np.mean([(r.prediction - r.tip_amount) ** 2 for r in rows]))
+    mean_rmse = math.sqrt(np.mean([(mean - r.tip_amount) ** 2 for r in rows]))
+    assert model_rmse < mean_rmse
+
+
+def test_predictions_cover_every_row_and_blend(spark, sf_small):
+    rows = modeling.predict_tips(spark, sf_small).collect()
+    ids = [r.trip_id for r in rows]
+    assert len(ids) == len(set(ids)) == len(_training(sf_small))
+    for r in rows:
+        assert math.isclose(r.final_prediction, (r.rf_pred + r.gbt_pred) / 2, rel_tol=1e-12, abs_tol=1e-12)
