@@ -11,9 +11,11 @@ The package is organised by what the code works on:
   tables from ``data_dir`` and compose operators into one result.
 * ``streaming`` -- Structured Streaming versions of the cleaning, demand,
   zone-activity and resubmission jobs.
+* ``cli``       -- ``python -m tripkit list`` / ``run JOB DATA_DIR`` for shells
+  and ``spark-submit``.
 
 Every operator is a plain function over DataFrames, so jobs compose with
 ``DataFrame.transform`` and Catalyst sees one logical plan per result.
 """
 
-__all__ = ["functions", "ml", "operators", "plans", "sources", "streaming"]
+__all__ = ["cli", "functions", "ml", "operators", "plans", "sources", "streaming"]
