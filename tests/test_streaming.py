@@ -135,3 +135,18 @@ def test_replayed_epoch_adds_nothing(spark, folders):
     write(second, 1)  # the same batch replayed after a failure
     got = sorted(tuple(r) for r in latest_per_key(spark, out, ["LocationID"]).collect())
     assert got == [(1, 9), (2, 7)]
+
+
+def test_old_files_are_kept_with_a_longer_file_age(spark, odd_dir, folders):
+    src, out, cp = folders
+    table = os.path.join(odd_dir, "trip_records.parquet")
+    _write_monthly(table, src, ["12"])
+    run_to_completion(J.start_clean_stream(spark, src, out, cp, max_file_age="400d"))
+    # a month delivered late, stamped a year earlier, as copied from an archive
+    _write_monthly(table, src, ["01"])
+    old = os.path.join(src, "trips_2024-01.parquet")
+    stamp = os.path.getmtime(old) - 365 * 24 * 3600
+    os.utime(old, (stamp, stamp))
+    run_to_completion(J.start_clean_stream(spark, src, out, cp, max_file_age="400d"))
+    months = {r.source_file for r in J.read_clean_output(spark, out).select("source_file").distinct().collect()}
+    assert months == {"trips_2024-12.parquet", "trips_2024-01.parquet"}

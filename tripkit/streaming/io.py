@@ -19,25 +19,41 @@ def file_stream(
     path: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """New Parquet files under ``path`` (a folder or a glob) as a stream.
 
     The schema is declared, so files are matched by column name and a file
     lacking a column reads it as NULL. ``max_files_per_trigger`` bounds the
-    size of each micro-batch.
+    size of each micro-batch. The source skips a file whose modification
+    time is more than ``max_file_age`` (Spark's default: 7 days) older than
+    the newest file it has seen; feeds that deliver old files late, with
+    their original timestamps, should raise it (for example ``"400d"``).
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(path)
 
 
-def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, path, TRIP_SCHEMA, max_files_per_trigger)
+def trip_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
+    return file_stream(spark, path, TRIP_SCHEMA, max_files_per_trigger, max_file_age)
 
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, path, RESUBMISSION_SCHEMA, max_files_per_trigger)
+def message_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
+    return file_stream(spark, path, RESUBMISSION_SCHEMA, max_files_per_trigger, max_file_age)
 
 
 def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:

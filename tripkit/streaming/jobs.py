@@ -5,7 +5,8 @@
 micro-batches as ``max_files_per_trigger`` allows, and stops; without it the
 query keeps running and picks up files as they arrive. Each job owns a
 checkpoint folder: restarting with the same folder resumes after the last
-committed micro-batch.
+committed micro-batch. ``max_file_age`` is passed to the file source (see
+:func:`tripkit.streaming.io.file_stream`).
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ def start_clean_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Append the clean rows of arriving trip files to a Parquet table.
 
@@ -52,7 +54,7 @@ def start_clean_stream(
     see only committed files. Cleaning is row-local, so batching and order
     cannot change the result, and late rows are kept like any other.
     """
-    clean = clean_trips(trip_stream(spark, source, max_files_per_trigger))
+    clean = clean_trips(trip_stream(spark, source, max_files_per_trigger, max_file_age))
     writer = (
         clean.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -123,13 +125,14 @@ def start_hourly_demand_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Keep hourly trip counts and revenue current as trip files arrive.
 
     Each micro-batch emits the hours it changed with their new totals; they
     are written to ``output/epoch=N`` (see :func:`read_hourly_demand`).
     """
-    agg = hourly_demand_aggregate(trip_stream(spark, source, max_files_per_trigger))
+    agg = hourly_demand_aggregate(trip_stream(spark, source, max_files_per_trigger, max_file_age))
     return _start_update_stream(agg, output, checkpoint, available_now, interval)
 
 
@@ -146,9 +149,10 @@ def start_zone_activity_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Keep pickup and dropoff counts per zone current as trip files arrive."""
-    agg = zone_activity_aggregate(trip_stream(spark, source, max_files_per_trigger))
+    agg = zone_activity_aggregate(trip_stream(spark, source, max_files_per_trigger, max_file_age))
     return _start_update_stream(agg, output, checkpoint, available_now, interval)
 
 
@@ -190,6 +194,7 @@ def start_resubmission_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    max_file_age: str | None = None,
 ) -> StreamingQuery:
     """Track the latest message per trip as message files arrive.
 
@@ -198,7 +203,7 @@ def start_resubmission_stream(
     (:func:`read_current_trips`): rewriting the whole trip table for every
     micro-batch would cost the full table each time.
     """
-    agg = latest_message_aggregate(message_stream(spark, source, max_files_per_trigger))
+    agg = latest_message_aggregate(message_stream(spark, source, max_files_per_trigger, max_file_age))
     return _start_update_stream(agg, output, checkpoint, available_now, interval)
 
 
