@@ -19,3 +19,9 @@ def test_run_writes_result(spark, sf_small):
     back = spark.read.parquet(out)
     assert back.columns[:3] == ["Pickup_Zone", "Dropoff_Zone", "trip_count"]
     assert 0 < back.count() <= 20
+
+
+def test_run_shows_rows(spark, sf_small, capsys):
+    assert cli.main(["run", "payment_distribution", sf_small, "--show", "3"]) == 0
+    out = capsys.readouterr().out
+    assert "payment_type" in out and "count" in out
