@@ -27,7 +27,7 @@ ALL_CHECKED = [
     profiling.iqr_outlier_rows,
     profiling.value_histograms,
     reports.temporal_trend_report,
-    reports.visual_report,
+    reports.visual_report_tables,
     reports.demand_matrix,
     routes.top_routes,
     routes.zone_activity,

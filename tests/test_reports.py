@@ -50,7 +50,7 @@ def test_ride_type_rows_combine_passenger_rows(spark, odd_dir):
 def test_visual_tables_agree_with_single_reports(spark, sf_small):
     from tripkit.plans.tables import clean_trip_table
 
-    long = reports.visual_report_tables(clean_trip_table(spark, sf_small)).toPandas()
+    long = reports.chart_tables(clean_trip_table(spark, sf_small)).toPandas()
     per_hour = {r.hour: r.trip_count for r in reports.trips_per_hour(spark, sf_small).collect()}
     got = long[long.chart == "trips_per_hour"]
     assert {int(k): int(v) for k, v in zip(got.row_key, got.value)} == per_hour

@@ -320,7 +320,7 @@ def chart_cells(clean: DataFrame) -> DataFrame:
     )
 
 
-def visual_report_tables(clean: DataFrame, top_pairs: int = 10, top_edges: int = 20) -> DataFrame:
+def chart_tables(clean: DataFrame, top_pairs: int = 10, top_edges: int = 20) -> DataFrame:
     """Every table behind the reporting charts, in one long table.
 
     Columns: ``chart`` (which table), ``row_key``, ``col_key`` and ``value``.
@@ -389,9 +389,9 @@ def visual_report_tables(clean: DataFrame, top_pairs: int = 10, top_edges: int =
     return out
 
 
-def visual_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chart tables of :func:`visual_report_tables` for a data folder."""
-    return visual_report_tables(clean_trip_table(spark, data_dir))
+def visual_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table behind the reporting charts, as one long table (see :func:`chart_tables`)."""
+    return chart_tables(clean_trip_table(spark, data_dir))
 
 
 # Jobs of this module that take (spark, data_dir).
@@ -416,5 +416,5 @@ JOBS: tuple[str, ...] = (
     "zone_tip_profile",
     "revenue_matrix",
     "demand_matrix",
-    "visual_report",
+    "visual_report_tables",
 )
