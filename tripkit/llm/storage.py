@@ -19,12 +19,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def word_shingles(docs: DataFrame, text: Column, *keep: Column, words: int = 5) -> DataFrame:
+def word_shingles(docs: DataFrame, text: Column, *keep: Column, words: int = 5, short: bool = False) -> DataFrame:
     """The columns ``keep`` and ``shingles``, the distinct 64-bit hashes of
     every run of ``words`` words.
 
-    Words are runs of letters and digits, compared in lower case. Null texts
-    and texts with fewer words have no shingles.
+    Words are runs of letters and digits, compared in lower case. Texts with
+    fewer words have no shingles, or one of all their words if ``short``. Null
+    and empty texts have none.
     """
     split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
     hashed = docs.select(*keep, F.transform(split, lambda w: F.xxhash64(w)).alias("hashes"))
@@ -36,6 +37,7 @@ def word_shingles(docs: DataFrame, text: Column, *keep: Column, words: int = 5)
     return hashed.select(
         *names,
         F.when(F.size("hashes") >= words, F.array_distinct(runs))
+        .when(F.lit(short) & (F.size("hashes") > 0), F.array(F.xxhash64("hashes")))
         .otherwise(F.array().cast("array<long>"))
         .alias("shingles"),
     )
