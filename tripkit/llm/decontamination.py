@@ -61,7 +61,8 @@ def find_contained(
 
     probes = word_shingles(texts, F.col("text"), F.col("text_key"))
     candidates = (
-        probes.select("text_key", F.explode("shingles").alias("shingle"))
+        # Unlike explode, explode_outer adds no filter that makes the shingles twice.
+        probes.select("text_key", F.explode_outer("shingles").alias("shingle"))
         .join(sketch, "shingle")
         .select("text_key")
         .distinct()
@@ -75,7 +76,7 @@ def find_contained(
         "item_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
     return (
-        suspects.select("doc_id", "text_key", F.explode("shingles").alias("shingle"))
+        suspects.select("doc_id", "text_key", F.explode_outer("shingles").alias("shingle"))
         .join(shingles, "shingle")
         .groupBy("doc_id", "text_key", "item_id", "n_shingles")
         # At most n_shingles values per group; a set because rows may repeat.

@@ -28,16 +28,20 @@ def word_shingles(docs: DataFrame, text: Column, *keep: Column, words: int = 5,
     and empty texts have none.
     """
     split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    hashed = docs.select(*keep, F.transform(split, lambda w: F.xxhash64(w)).alias("hashes"))
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - words),
-        lambda i: F.xxhash64(*[F.get("hashes", i + k) for k in range(words)]),
-    )
-    names = [c for c in hashed.columns if c != "hashes"]
-    return hashed.select(
-        *names,
-        F.when(F.size("hashes") >= words, F.array_distinct(runs))
-        .when(F.lit(short) & (F.size("hashes") > 0), F.array(F.xxhash64("hashes")))
-        .otherwise(F.array().cast("array<long>"))
-        .alias("shingles"),
-    )
+
+    def shingles(hashes: Column) -> Column:
+        runs = F.transform(
+            F.sequence(F.lit(0), F.size(hashes) - words),
+            lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(words)]),
+        )
+        few = F.array(F.xxhash64(hashes)) if short else F.array().cast("array<long>")
+        return (
+            F.when(F.size(hashes) >= words, F.array_distinct(runs))
+            .when(F.size(hashes) > 0, few)
+            .otherwise(F.array().cast("array<long>"))
+        )
+
+    # The one-element array binds the hashes. As a column of their own, Spark
+    # could move their expression into the lambda and split the text each time.
+    hashes = F.transform(split, lambda w: F.xxhash64(w))
+    return docs.select(*keep, F.transform(F.array(hashes), shingles)[0].alias("shingles"))
