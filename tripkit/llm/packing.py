@@ -11,12 +11,10 @@ partition.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,45 +23,32 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.storage import written
 
-#: A space before a non-space always starts a new word of the tokenizer.
-_WORD_START = re.compile(r" (?=\S)")
+#: How the tokenizer splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordEncoder:
-    """Token ids of whole texts from a byte-level BPE file of ``tokenizers``.
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_file: str):
+    """The byte-level BPE of a ``tokenizers`` file, run by ``tiktoken``.
 
-    Such a tokenizer encodes each word on its own, so the ids of frequent
-    words are remembered, ``most_words`` of them at a time.
+    Both give the same ids; this one is several times as fast.
     """
-
-    def __init__(self, tokenizer_file: str, most_words: int = 300_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.most_words = most_words
-        self.known: dict[str, list[int]] = {}  # ids of the word after a space
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        split = [_WORD_START.split(t) for t in texts]
-        first = self._ids([words[0] for words in split])
-        if len(self.known) > self.most_words:
-            self.known.clear()
-        new = list({w for words in split for w in words[1:] if w not in self.known})
-        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        known = self.known.__getitem__
-        return [
-            start + list(chain.from_iterable(map(known, words[1:])))
-            for start, words in zip(first, split, strict=True)
-        ]
-
-
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    return WordEncoder(tokenizer_file)
+    import tiktoken
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    # The file writes each byte as a printable character, in a fixed order.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    assert set(byte_of) == set(pre_tokenizers.ByteLevel.alphabet())
+    ranks = {
+        bytes(byte_of[c] for c in token): i
+        for token, i in tokenizer.get_vocab(with_added_tokens=False).items()
+        if token not in special
+    }
+    return tiktoken.Encoding(tokenizer_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class SourceQueues:
@@ -235,16 +220,14 @@ def pack_documents(
             first_doc = next((i for i, s in enumerate(shares) if s is None), len(shares))
             queues.shares.update(zip(keys[:first_doc], shares[:first_doc], strict=True))
             lags.update(zip(keys[:first_doc], lag[:first_doc], strict=True))
-            texts = texts[first_doc:]
-            encoded = encoder.encode(texts)
-            if lags and texts:
-                # Sizes are in bytes; this corpus has so many tokens for each.
-                rate = sum(map(len, encoded)) / max(1, sum(len(t.encode()) for t in texts))
-                queues.deficits = {key: n * rate for key, n in lags.items()}
-                lags = {}
-            for i, tokens in enumerate(encoded, first_doc):
-                tokens.append(end_id)
-                queues.add(keys[i], (ids[i], np.array(tokens, "<u4"), sources[i]))
+            for i in range(first_doc, len(texts)):
+                tokens = encoder.encode_to_numpy(texts[i], allowed_special="all")
+                if lags and len(tokens):
+                    # Sizes are in bytes; this text has so many tokens for each.
+                    rate = len(tokens) / len(texts[i].encode())
+                    queues.deficits = {key: n * rate for key, n in lags.items()}
+                    lags = {}
+                queues.add(keys[i], (ids[i], np.append(tokens, end_id).astype("<u4"), sources[i]))
                 if queues.waiting >= 4 * window_tokens:
                     for doc in queues.window():
                         sequences.add(*doc)
