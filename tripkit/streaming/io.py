@@ -14,6 +14,10 @@ from tripkit.schema import RESUBMISSION_SCHEMA, TRIP_SCHEMA
 EPOCH = "epoch"
 
 
+#: A file age that no feed reaches, so late files are never skipped.
+KEEP_EVERY_FILE = "36500d"
+
+
 def file_stream(
     spark: SparkSession,
     path: str,
@@ -25,16 +29,14 @@ def file_stream(
 
     The schema is declared, so files are matched by column name and a file
     lacking a column reads it as NULL. ``max_files_per_trigger`` bounds the
-    size of each micro-batch. The source skips a file whose modification
-    time is more than ``max_file_age`` (Spark's default: 7 days) older than
-    the newest file it has seen; feeds that deliver old files late, with
-    their original timestamps, should raise it (for example ``"400d"``).
+    size of each micro-batch. Every file is read, however old its timestamp;
+    ``max_file_age`` (for example ``"30d"``) makes the source skip files that
+    much older than the newest one it has seen.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
+    reader = reader.option("maxFileAge", max_file_age or KEEP_EVERY_FILE)
     return reader.parquet(path)
 
 

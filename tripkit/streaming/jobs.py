@@ -78,7 +78,7 @@ def hourly_demand_aggregate(trips: DataFrame) -> DataFrame:
     """
     clean = clean_trips(trips)
     return clean.groupBy(
-        F.date_trunc("hour", F.col(PICKUP)).cast(T.TimestampNTZType()).alias("window_start")
+        F.window(PICKUP, "1 hour")["start"].alias("window_start")
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.sum("total_amount").alias("total_revenue"),
