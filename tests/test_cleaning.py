@@ -12,7 +12,6 @@ CASES = [
     (cleaning.cleaning_funnel_by_file, cleaning.CLEANING_FUNNEL_BY_FILE_SQL, ["source_file", "step"]),
     (cleaning.quarantine_rejected_trips, cleaning.QUARANTINE_REJECTED_TRIPS_SQL, ["trip_id"]),
     (cleaning.clean_trip_records, cleaning.CLEAN_TRIPS_SQL, ["trip_id"]),
-    (cleaning.written_quarantine, cleaning.QUARANTINE_REJECTED_TRIPS_SQL, ["trip_id"]),
 ]
 
 
@@ -109,6 +108,6 @@ def test_cleaning_job_observes_funnel_while_writing(spark, sf_small):
         spark, [table_path(sf_small, "trip_records")], workspace.run_dir(spark, "test_clean")
     )
     expected = [tuple(r) for r in run_sql(sf_small, cleaning.CLEANING_FUNNEL_SQL).rows]
-    assert run.funnel == expected
+    assert [tuple(r) for r in run.funnel(spark).orderBy("step").collect()] == expected
     assert run.clean(spark).count() == expected[-1][2]
     assert run.quarantine(spark).count() + expected[-1][2] == expected[0][2]

@@ -92,16 +92,9 @@ def test_top_k_is_not_a_full_sort(spark, sf_small):
         assert "TakeOrderedAndProject" in text
 
 
-def test_few_corrections_merge_without_shuffling_trips(spark, sf_small):
+def test_corrections_merge_in_one_join(spark, sf_small):
     from tripkit.operators.resubmissions import apply_resubmissions
     from tripkit.plans.tables import raw_trips, resubmissions
 
-    trips, messages = raw_trips(spark, sf_small), resubmissions(spark, sf_small)
-    text = plan(apply_resubmissions(trips, messages))
-    lines = text.splitlines()
-    join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin LeftOuter" in line)
-    # the join's streamed side is the trip scan itself, with no shuffle between
-    assert "Scan parquet" in lines[join + 1]
-    assert "BroadcastExchange" in lines[join + 2]
-    fallback = plan(apply_resubmissions(trips, messages, broadcast_limit=0))
-    assert "SortMergeJoin FullOuter" in fallback
+    text = plan(apply_resubmissions(raw_trips(spark, sf_small), resubmissions(spark, sf_small)))
+    assert "SortMergeJoin FullOuter" in text and "BroadcastExchange" not in text

@@ -78,8 +78,6 @@ def test_resubmissions_latest_wins_and_idempotent(spark):
         RESUBMISSION_SCHEMA,
     )
     out = {r.trip_id: r for r in apply_resubmissions(trips, msgs).collect()}
-    shuffled = {r.trip_id: r for r in apply_resubmissions(trips, msgs, broadcast_limit=0).collect()}
-    assert out == shuffled
     assert set(out) == {1, 3, 4}
     assert out[1].fare_amount == 50.0 and out[1].source_file == "trips_2024-01.parquet"
     assert out[3].fare_amount == 12.0
@@ -88,14 +86,13 @@ def test_resubmissions_latest_wins_and_idempotent(spark):
     assert sorted(again.collect()) == sorted(apply_resubmissions(trips, msgs).collect())
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000], ids=["shuffled", "broadcast"])
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_both_merge_plans_agree_with_sql(spark, request, which, limit):
+def test_merge_agrees_with_sql(spark, request, which):
     from tripkit.operators.cleaning import clean_trips
     from tripkit.operators.resubmissions import apply_resubmissions
     from tripkit.plans.tables import raw_trips
     from tripkit.plans.tables import resubmissions as messages
 
     data_dir = request.getfixturevalue(which)
-    merged = clean_trips(apply_resubmissions(raw_trips(spark, data_dir), messages(spark, data_dir), limit))
+    merged = clean_trips(apply_resubmissions(raw_trips(spark, data_dir), messages(spark, data_dir)))
     assert_same(merged, run_sql(data_dir, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL), key=["trip_id"])

@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.plans import (
+    audits,
     cleaning,
     features,
     modeling,
@@ -33,7 +34,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, data_dir), by name."""
-    modules = (cleaning, resubmissions, profiling, features, reports, routes, modeling, predictions, streams)
+    modules = (audits, cleaning, resubmissions, profiling, features, reports, routes, modeling, predictions, streams)
     found: dict[str, Job] = {}
     for module in modules:
         for name in module.JOBS:

@@ -19,7 +19,7 @@ from tripkit.operators.cleaning import fare_tip_valid_col, model_range_col
 
 LABEL = "tip_amount"
 
-# The script's 15 features, in model order. tip_per_mile and
+# The tip model's 15 features, in order. tip_per_mile and
 # tip_percent_fare are computed from the label itself.
 FULL_FEATURES: tuple[str, ...] = (
     "sqrt_log_trip_distance",

@@ -8,7 +8,6 @@ executors without recomputing from the start.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,37 +29,23 @@ from tripkit.operators.sampling import assign_split
 
 LABEL = "tip_amount"
 FEATURES = "features"
+#: Session setting: partitions of the training rows.
+TRAINING_PARTITIONS = "spark.tripkit.trainingPartitions"
 # Candidate (max_depth, max_iter) pairs of the boosted-tree tuning grid.
 DEFAULT_GRID: tuple[tuple[int, int], ...] = ((3, 20), (3, 50), (5, 20), (5, 50))
 
 
-def spread_for_training(
-    df: DataFrame, key: str = "trip_id", rows_per_partition: int = 25_000
-) -> DataFrame:
-    """Spread a small training input over enough cores.
-
-    Tree learners run one task per partition for every tree level and every
-    boosting round. An input read from one or two files would train on one
-    or two cores, while splitting a tiny input only adds task overhead. When
-    the input has fewer partitions than the cluster has cores, it is counted
-    and hash-partitioned on ``key`` into about one partition per
-    ``rows_per_partition`` rows (at most one per core), sorted within
-    partitions so the layout, and with it bootstrap sampling, is the same on
-    every run. Inputs that already have a partition per core are left alone,
-    so large inputs pay neither the count nor a shuffle.
+def spread_for_training(df: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Deal training rows over a fixed number of partitions by a hash of ``key``.
+
+    The layout decides which rows a bootstrap sample draws, so it depends on
+    neither the number of rows nor that of cores: the same data and seed give
+    the same model on a laptop and on a cluster. The session setting
+    ``spark.tripkit.trainingPartitions`` sets the number (default 16); raise it
+    with the data, so that a partition of training rows fits in memory.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a SparkContext (Spark Connect) leave layout to Spark.
-        return df
-    if current >= cores:
-        return df
-    target = min(cores, max(1, math.ceil(df.count() / rows_per_partition)))
-    if target <= current:
-        return df
-    return df.repartition(target, key).sortWithinPartitions(key)
+    partitions = int(df.sparkSession.conf.get(TRAINING_PARTITIONS, "16"))
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def fit_linear(train: DataFrame, features: str = FEATURES, label: str = LABEL) -> LinearRegressionModel:

@@ -91,34 +91,39 @@ def describe_columns(
     that pass every rule. Unlike ``DataFrame.describe`` the statistics stay
     numeric. NaN is a value: it makes mean and stddev NaN and is the maximum.
     """
-    clean = is_clean_col(rules)
-    aggs: list[Column] = []
-    structs: list[Column] = []
-    for ds in ("raw", "clean"):
-        for c in cols:
-            x = F.col(c).cast("double")
-            if ds == "clean":
-                x = F.when(clean, x)
-            tag = f"{ds}__{c}"
-            aggs += [
-                F.count(x).alias(f"{tag}__count"),
-                F.avg(x).alias(f"{tag}__mean"),
-                F.stddev_samp(x).alias(f"{tag}__stddev"),
-                F.min(x).alias(f"{tag}__min"),
-                F.max(x).alias(f"{tag}__max"),
-            ]
-            structs.append(
-                F.struct(
-                    F.lit(ds).alias("dataset"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"{tag}__count").alias("count"),
-                    F.col(f"{tag}__mean").alias("mean"),
-                    F.col(f"{tag}__stddev").alias("stddev"),
-                    F.col(f"{tag}__min").alias("min"),
-                    F.col(f"{tag}__max").alias("max"),
-                )
-            )
-    return _rows_from_struct_array(raw.agg(*aggs), structs)
+    names = F.array(F.lit("raw"), F.lit("clean"))
+    values = raw.select(
+        F.explode(F.when(is_clean_col(rules), names).otherwise(F.slice(names, 1, 1))).alias("dataset"),
+        *[F.col(c).cast("double").alias(c) for c in cols],
+    )
+    stats = values.groupBy("dataset").agg(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count(c).alias("count"),
+                F.avg(c).alias("mean"),
+                F.stddev_samp(c).alias("stddev"),
+                F.min(c).alias("min"),
+                F.max(c).alias("max"),
+            ).alias(f"of_{c}")
+            for c in cols
+        ]
+    )
+    described = stats.select("dataset", F.inline(F.array(*[f"of_{c}" for c in cols])))
+    # Datasets without rows are described too.
+    wanted = raw.sparkSession.range(1).select(
+        F.explode(names).alias("dataset"), F.array(*[F.lit(c) for c in cols]).alias("columns")
+    )
+    wanted = wanted.select("dataset", F.explode("columns").alias("column_name"))
+    return wanted.join(described, ["dataset", "column_name"], "left").select(
+        "dataset",
+        "column_name",
+        F.coalesce("count", F.lit(0).cast("long")).alias("count"),
+        "mean",
+        "stddev",
+        "min",
+        "max",
+    )
 
 
 def location_quality(clean: DataFrame) -> DataFrame:

@@ -56,13 +56,8 @@ def tip_ratio_by_passengers(clean: DataFrame) -> DataFrame:
     return clean.groupBy("passenger_count").agg(F.avg(X.tip_ratio_col()).alias("avg_tip_ratio"))
 
 
-def passenger_behaviour(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Passenger-count and solo/group comparisons from one aggregate.
-
-    Sums and counts are taken once per passenger count; the solo/group rows
-    are then combined from those few partial rows, so the trips are read once.
-    Returns (per passenger count, per ride type).
-    """
+def passenger_sums(clean: DataFrame) -> DataFrame:
+    """Sums and counts of each measure per passenger count."""
     measures = {
         "fare": F.col("fare_amount"),
         "distance": F.col("trip_distance"),
@@ -70,10 +65,19 @@ def passenger_behaviour(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
         "tip": F.col("tip_amount"),
         "ratio": X.tip_ratio_col(),
     }
-    parts = clean.groupBy("passenger_count").agg(
+    return clean.groupBy("passenger_count").agg(
         *[F.sum(c).alias(f"s_{k}") for k, c in measures.items()],
         *[F.count(c).alias(f"n_{k}") for k, c in measures.items()],
     )
+
+
+def passenger_behaviour(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Passenger-count and solo/group comparisons from :func:`passenger_sums`.
+
+    Returns (per passenger count, per ride type). Both read the few rows of
+    ``parts``; a caller that uses both stores those first, so that the trips
+    are read once.
+    """
     by_count = parts.select(
         "passenger_count",
         X.ride_type_col().alias("ride_type"),

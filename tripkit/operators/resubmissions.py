@@ -9,9 +9,8 @@ with no source file when it was never delivered.
 
 The latest message per trip is an ordinary grouped ``max`` over
 (received_at, values...), which Spark aggregates partially inside each task,
-so even a trip with very many messages shuffles one row per task. The merge
-broadcasts the latest messages when a count shows they are few, so the trip
-table is not shuffled; otherwise it is one full outer join on ``trip_id``.
+so even a trip with very many messages shuffles one row per task. The merge is
+one full outer join on ``trip_id``, whatever the number of messages.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit import workspace
 from tripkit.schema import TRIP_COLUMNS, TRIP_VALUE_COLUMNS
 
 CHANGE_KINDS: tuple[str, ...] = ("correction", "void")
@@ -42,86 +40,29 @@ def latest_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of latest messages merged by broadcasting them. A message
-# row is a trip row plus two fields, a few hundred bytes, so this keeps a
-# broadcast table to tens of megabytes.
-BROADCAST_LIMIT = 200_000
-
-
-def _merged_values(corrected):
-    return [
-        F.when(corrected, F.col(f"{_MSG}{c}")).otherwise(F.col(c)).alias(c)
-        for c in TRIP_VALUE_COLUMNS
-    ]
-
-
-def _added_trips(corrections: DataFrame) -> DataFrame:
-    """Corrections of trips that were never delivered become new trips."""
-    return corrections.select(
-        "trip_id",
-        *[F.col(f"{_MSG}{c}").alias(c) for c in TRIP_VALUE_COLUMNS],
-        F.lit(None).cast("string").alias("source_file"),
-    )
-
+def merge_latest(trips: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply one latest message per trip (as from :func:`latest_messages`).
 
-def merge_shuffled(trips: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge by one full outer sort-merge join on trip_id (any size)."""
+    Returns the trip columns; no cleaning is applied.
+    """
     marked = trips.withColumn("_delivered", F.lit(True))
     joined = marked.join(latest, "trip_id", "full_outer")
     kind = F.col(f"{_MSG}change_kind")
     corrected = F.coalesce(kind == "correction", F.lit(False))
     voided = F.coalesce(kind == "void", F.lit(False))
     delivered = F.coalesce(F.col("_delivered"), F.lit(False))
+    values = [
+        F.when(corrected, F.col(f"{_MSG}{c}")).otherwise(F.col(c)).alias(c)
+        for c in TRIP_VALUE_COLUMNS
+    ]
+    # Corrections of trips that were never delivered become new trips.
     kept = joined.filter(~voided & (delivered | corrected))
-    return kept.select("trip_id", *_merged_values(corrected), "source_file").select(*TRIP_COLUMNS)
-
-
-def merge_broadcast(trips: DataFrame, latest: DataFrame) -> DataFrame:
-    """Merge a small set of latest messages without shuffling the trips.
-
-    The messages are broadcast: delivered trips are joined to them where they
-    are read. The delivered trip ids among the messages (at most one per
-    message) are found with a broadcast semi join over the trip_id column
-    alone, and the corrections of the remaining ids are added as new trips.
-    Only use this when ``latest`` is known to be small.
-    """
-    small = F.broadcast(latest)
-    kind = F.col(f"{_MSG}change_kind")
-    corrected = F.coalesce(kind == "correction", F.lit(False))
-    voided = F.coalesce(kind == "void", F.lit(False))
-    existing = (
-        trips.join(small, "trip_id", "left")
-        .filter(~voided)
-        .select("trip_id", *_merged_values(corrected), "source_file")
-    )
-    delivered = trips.select("trip_id").join(small.select("trip_id"), "trip_id", "left_semi").distinct()
-    added = _added_trips(
-        latest.filter(kind == "correction").join(F.broadcast(delivered), "trip_id", "left_anti")
-    )
-    return existing.unionByName(added).select(*TRIP_COLUMNS)
-
-
-def merge_latest(
-    trips: DataFrame, latest: DataFrame, broadcast_limit: int = BROADCAST_LIMIT
-) -> DataFrame:
-    """Apply one latest message per trip (as from :func:`latest_messages`).
-
-    The latest messages are counted first; when there are at most
-    ``broadcast_limit`` of them they are checkpointed and broadcast
-    (:func:`merge_broadcast`) and the trip table is never shuffled, otherwise
-    one full outer join shuffles both sides (:func:`merge_shuffled`). Returns
-    the trip columns; no cleaning is applied.
-    """
-    if broadcast_limit > 0 and latest.count() <= broadcast_limit:
-        return merge_broadcast(trips, workspace.checkpointed(latest))
-    return merge_shuffled(trips, latest)
+    return kept.select("trip_id", *values, "source_file").select(*TRIP_COLUMNS)
 
 
-def apply_resubmissions(
-    trips: DataFrame, messages: DataFrame, broadcast_limit: int = BROADCAST_LIMIT
-) -> DataFrame:
+def apply_resubmissions(trips: DataFrame, messages: DataFrame) -> DataFrame:
     """The trip table after the latest correction or void of each trip.
 
     Cleaning is not applied here; callers clean the result.
     """
-    return merge_latest(trips, latest_messages(messages), broadcast_limit)
+    return merge_latest(trips, latest_messages(messages))

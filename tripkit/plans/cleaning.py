@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit import workspace
 from tripkit.operators import cleaning as C
@@ -15,7 +16,10 @@ from tripkit.schema import TRIP_SCHEMA
 from tripkit.sources.trips import read_trips, table_path
 
 OUTCOME = "cleaning_outcome"
-CLEAN_OUTCOME = "clean"
+OUTCOME_SCHEMA = T.StructType(
+    [*TRIP_SCHEMA.fields, *[T.StructField(c, T.StringType()) for c in ("failed_rule", OUTCOME)]]
+)
+FUNNEL_SCHEMA = "step int, rule string, rows_left long"
 
 
 def not_nan_sql(col: str) -> str:
@@ -100,21 +104,25 @@ QUARANTINE_REJECTED_TRIPS_SQL = (
 
 @dataclass
 class CleaningRun:
-    """Where a cleaning run wrote its tables, and its funnel."""
+    """Where a cleaning run wrote its tables."""
+
+    trips_path: str
+    funnel_path: str
 
-    output_root: str
-    clean_path: str
-    funnel: list[tuple[int, str, int]]
+    def _rows(self, spark: SparkSession, outcome: str) -> DataFrame:
+        rows = spark.read.schema(OUTCOME_SCHEMA).parquet(self.trips_path)
+        return rows.filter(F.col(OUTCOME) == outcome).drop(OUTCOME)
 
     def clean(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TRIP_SCHEMA).parquet(self.clean_path)
+        return self._rows(spark, "clean").drop("failed_rule")
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Rejected rows with the first rule each one failed."""
-        rejected = spark.read.parquet(self.output_root).filter(F.col(OUTCOME) != CLEAN_OUTCOME)
-        return rejected.select(
-            *TRIP_SCHEMA.fieldNames(), F.col(OUTCOME).alias("failed_rule")
-        )
+        return self._rows(spark, "rejected")
+
+    def funnel(self, spark: SparkSession) -> DataFrame:
+        """``step``, ``rule`` and ``rows_left``, raw input first."""
+        return spark.read.schema(FUNNEL_SCHEMA).parquet(self.funnel_path)
 
 
 def run_trip_cleaning(
@@ -123,48 +131,51 @@ def run_trip_cleaning(
     output_root: str,
     rules: Sequence[C.Rule] = C.DEFAULT_RULES,
     glob: str | None = None,
-    mode: str = "errorifexists",
 ) -> CleaningRun:
-    """Clean raw trip files into ``output_root`` in one pass.
-
-    The raw files are read once with the declared schema. Every row is tagged
-    with its outcome: ``clean``, or the first rule it fails. The table is
-    written once, partitioned by that outcome: the cleaned table is the
-    ``cleaning_outcome=clean`` folder and the rejected rows sit beside it, one
-    folder per failed rule, for auditing. The funnel (rows left after each
-    cumulative rule) is observed during the same write, so no extra scan
-    counts it. An existing ``output_root`` is an error unless the caller
-    passes ``mode="overwrite"`` to replace the earlier output.
+    """Clean raw trip files into the new folder ``output_root`` in one pass.
+
+    The raw files are read once with the declared schema. The trips are
+    written once, split into ``clean`` and ``rejected``, so every task writes
+    two files at most; rejected rows carry the first rule they fail. The
+    funnel (rows left after each cumulative rule) is observed during the same
+    write and stored as a small table beside them. An existing folder is an
+    error: earlier output is never deleted.
     """
     raw = read_trips(spark, *input_paths, glob=glob)
     observation = Observation("cleaning_funnel")
-    tagged = raw.observe(observation, *C.funnel_counts(rules)).withColumn(
-        OUTCOME, F.coalesce(C.failed_rule_col(rules), F.lit(CLEAN_OUTCOME))
+    failed = raw.observe(observation, *C.funnel_counts(rules)).withColumn(
+        "failed_rule", C.failed_rule_col(rules)
     )
-    tagged.write.mode(mode).partitionBy(OUTCOME).parquet(output_root)
-    funnel = C.funnel_from_counts(observation.get, rules)
-    return CleaningRun(
-        output_root=output_root,
-        clean_path=workspace.join(output_root, f"{OUTCOME}={CLEAN_OUTCOME}"),
-        funnel=funnel,
+    outcome = F.when(F.col("failed_rule").isNull(), "clean").otherwise("rejected")
+    trips = workspace.join(output_root, "trips")
+    failed.withColumn(OUTCOME, outcome).write.partitionBy(OUTCOME).parquet(trips)
+    run = CleaningRun(
+        trips_path=trips,
+        funnel_path=workspace.join(output_root, "funnel"),
     )
+    funnel = C.funnel_from_counts(observation.get, rules)
+    spark.createDataFrame(funnel, FUNNEL_SCHEMA).coalesce(1).write.parquet(run.funnel_path)
+    return run
+
+
+def _clean_folder(spark: SparkSession, data_dir: str) -> CleaningRun:
+    source = table_path(data_dir, "trip_records")
+    return run_trip_cleaning(spark, [source], workspace.run_dir(spark, "clean_trips"))
 
 
 def clean_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ``trip_records`` into a new table and return that table.
 
-    Runs :func:`run_trip_cleaning` into a fresh folder of the shared folder;
-    the returned DataFrame reads the written cleaned table.
+    Runs :func:`run_trip_cleaning` into a fresh folder of the shared folder,
+    which also holds the quarantine and the funnel.
     """
-    run = run_trip_cleaning(
-        spark, [table_path(data_dir, "trip_records")], workspace.run_dir(spark, "clean_trips")
-    )
-    return run.clean(spark)
+    return _clean_folder(spark, data_dir).clean(spark)
 
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected raw trip with the first cleaning rule it fails."""
-    return C.quarantine_rejected_trips(raw_trips(spark, data_dir))
+    """Run the cleaning job and return the quarantine it wrote: every rejected
+    raw trip with the first cleaning rule it fails."""
+    return _clean_folder(spark, data_dir).quarantine(spark)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,19 +188,10 @@ def cleaning_funnel_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cleaning_funnel_by_file(raw_trips(spark, data_dir))
 
 
-def written_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job and return the quarantine table it wrote."""
-    run = run_trip_cleaning(
-        spark, [table_path(data_dir, "trip_records")], workspace.run_dir(spark, "clean_trips")
-    )
-    return run.quarantine(spark)
-
-
 # Jobs of this module that take (spark, data_dir).
 JOBS: tuple[str, ...] = (
     "clean_trip_records",
     "quarantine_rejected_trips",
     "cleaning_funnel",
     "cleaning_funnel_by_file",
-    "written_quarantine",
 )

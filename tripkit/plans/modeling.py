@@ -7,9 +7,11 @@ partitioning. Training rows are persisted while models are fitted on them.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,6 +130,7 @@ def fit_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(model, parts.test)
 
 
+KEPT_MODEL_SCHEMA = "data_dir string, path string, kept_at double"
 CANDIDATE_SCHEMA = T.StructType(
     [
         T.StructField("max_depth", T.IntegerType()),
@@ -142,16 +145,53 @@ CANDIDATE_SCHEMA = T.StructType(
 def tune_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of each depth and rounds candidate.
 
-    The winner is refitted on all training rows and saved into a new model
-    folder for later scoring.
+    The winner is refitted on all training rows and kept for
+    :func:`score_with_tuned_model`.
     """
     parts = split_rows(assembled_rows(spark, data_dir))
-    tuning = MM.tune_gbt(parts.train, seed=SEED, parallelism=4)
+    tuning = MM.tune_gbt(parts.train, seed=SEED)
     parts.release()
-    tuning.model.write().save(workspace.join(workspace.run_dir(spark, "tuned_gbt"), "model"))
+    keep_tuned_model(spark, tuning.model, data_dir)
     return spark.createDataFrame(tuning.candidates, CANDIDATE_SCHEMA)
 
 
+def _kept_models(spark: SparkSession) -> str:
+    return workspace.join(workspace.shared_dir(spark), "tripkit", "tuned-models")
+
+
+def keep_tuned_model(spark: SparkSession, model: GBTRegressionModel, data_dir: str) -> str:
+    """Save the model into a new folder and note it as the newest for ``data_dir``."""
+    path = workspace.join(workspace.run_dir(spark, "tuned_gbt"), "model")
+    model.write().save(path)
+    entry = [(data_dir, path, time.time())]
+    spark.createDataFrame(entry, KEPT_MODEL_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _kept_models(spark)
+    )
+    return path
+
+
+def load_tuned_model(spark: SparkSession, data_dir: str) -> GBTRegressionModel | None:
+    """The newest model kept for ``data_dir``, or None."""
+    # An empty entry makes the list exist before the first model is kept.
+    spark.createDataFrame([], KEPT_MODEL_SCHEMA).write.mode("append").parquet(_kept_models(spark))
+    kept = spark.read.schema(KEPT_MODEL_SCHEMA).parquet(_kept_models(spark))
+    newest = kept.filter(F.col("data_dir") == data_dir).agg(F.max_by("path", "kept_at")).first()[0]
+    return GBTRegressionModel.load(newest) if newest else None
+
+
+def score_with_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows with the tip that the kept tuned model predicts.
+
+    Tunes and keeps a model first if there is none for this folder.
+    """
+    model = load_tuned_model(spark, data_dir)
+    if model is None:
+        tune_gbt(spark, data_dir)
+        model = load_tuned_model(spark, data_dir)
+    test = _split(assembled_rows(spark, data_dir)).filter(F.col("split") == "test")
+    return _test_predictions(model, test)
+
+
 def blended_scores(train: DataFrame, rows: DataFrame) -> DataFrame:
     """Score ``rows`` with a forest and a boosted model fitted on ``train``.
 
@@ -172,7 +212,7 @@ def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("trip_id", "rf_pred", "gbt_pred", "final_prediction")
 
 
-def fit_and_compare(train: DataFrame, test: DataFrame, tune_parallelism: int = 4) -> DataFrame:
+def fit_and_compare(train: DataFrame, test: DataFrame, tune_parallelism: int = 1) -> DataFrame:
     """Fit linear, forest, boosted and tuned models on ``train``; test metrics.
 
     All four models score the same ``test`` rows one after another, each into
@@ -388,6 +428,7 @@ JOBS: tuple[str, ...] = (
     "fit_random_forest",
     "fit_gbt",
     "tune_gbt",
+    "score_with_tuned_model",
     "predict_tips",
     "tip_model_training",
     "tip_model_leak_free",

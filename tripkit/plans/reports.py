@@ -186,7 +186,8 @@ def passenger_behaviour_report(spark: SparkSession, data_dir: str) -> DataFrame:
     both tables are written into a new report folder and the per-count table
     is returned, read back.
     """
-    by_count, by_type = A.passenger_behaviour(clean_trip_table(spark, data_dir))
+    sums = workspace.checkpointed(A.passenger_sums(clean_trip_table(spark, data_dir)))
+    by_count, by_type = A.passenger_behaviour(sums)
     folder = workspace.run_dir(spark, "passenger_behaviour")
     paths = write_tables({"by_passenger_count": by_count, "by_ride_type": by_type}, folder)
     return spark.read.parquet(paths["by_passenger_count"])
@@ -194,7 +195,7 @@ def passenger_behaviour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_type_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solo/group half of the passenger behaviour report."""
-    _, by_type = A.passenger_behaviour(clean_trip_table(spark, data_dir))
+    _, by_type = A.passenger_behaviour(A.passenger_sums(clean_trip_table(spark, data_dir)))
     return by_type
 
 

@@ -8,9 +8,8 @@ from tripkit import workspace
 from tripkit.operators.cleaning import clean_trips
 from tripkit.operators.resubmissions import apply_resubmissions
 from tripkit.plans.cleaning import CLEAN_PREDICATE_SQL
-from tripkit.plans.tables import raw_trips, resubmissions
 from tripkit.schema import TRIP_SCHEMA, TRIP_VALUE_COLUMNS
-from tripkit.sources.trips import read_resubmissions, read_trips
+from tripkit.sources.trips import read_resubmissions, read_trips, table_path
 
 _VALUES_SQL = ",\n  ".join(
     f"CASE WHEN l.change_kind = 'correction' THEN l.{c} ELSE t.{c} END AS {c}"
@@ -44,27 +43,24 @@ def run_resubmission_merge(
     trips_path: str,
     messages_path: str,
     output_path: str,
-    mode: str = "errorifexists",
 ) -> DataFrame:
     """Merge messages into the trips, clean, and write the result as Parquet.
 
     The output is a function of the inputs alone: running again with the same
-    messages writes the same table. Pass ``mode="overwrite"`` to replace an
-    earlier output at ``output_path``.
+    messages writes the same table. An existing ``output_path`` is an error.
     """
     merged = current_clean_trips(
         read_trips(spark, trips_path), read_resubmissions(spark, messages_path)
     )
-    merged.write.mode(mode).parquet(output_path)
+    merged.write.parquet(output_path)
     return spark.read.schema(TRIP_SCHEMA).parquet(output_path)
 
 
 def apply_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current clean trips of a data folder, written to a new table."""
     out = workspace.join(workspace.run_dir(spark, "current_trips"), "trips")
-    merged = current_clean_trips(raw_trips(spark, data_dir), resubmissions(spark, data_dir))
-    merged.write.parquet(out)
-    return spark.read.schema(TRIP_SCHEMA).parquet(out)
+    trips, messages = (table_path(data_dir, t) for t in ("trip_records", "trip_resubmissions"))
+    return run_resubmission_merge(spark, trips, messages, out)
 
 
 # Jobs of this module that take (spark, data_dir).

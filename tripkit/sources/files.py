@@ -15,9 +15,8 @@ def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> D
     The ``binaryFile`` source lists files in parallel on the cluster; only the
     ``path`` and ``length`` columns are selected, so file contents are never
     read. One row per file: ``file_name``, ``size_bytes``, ``size_mb`` and the
-    totals of the folder holding it, ``file_count`` and ``total_size_mb``
-    (bytes / 1024^2). Totals are a grouped aggregate joined back on the
-    folder, so no step gathers the whole listing into one task.
+    totals of the whole listing, ``file_count`` and ``total_size_mb``
+    (bytes / 1024^2).
     """
     files = (
         spark.read.format("binaryFile")
@@ -25,19 +24,20 @@ def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> D
         .option("recursiveFileLookup", "true")
         .load(path)
         .select(
-            F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),
             F.element_at(F.split("path", "/"), -1).alias("file_name"),
             F.col("length").alias("size_bytes"),
         )
     )
-    totals = files.groupBy("folder").agg(
-        F.count(F.lit(1)).alias("file_count"),
-        (F.sum("size_bytes") / BYTES_PER_MB).alias("total_size_mb"),
+    totals = files.agg(
+        F.struct(
+            F.count(F.lit(1)).alias("file_count"),
+            (F.sum("size_bytes") / BYTES_PER_MB).alias("total_size_mb"),
+        ).alias("totals")
     )
-    return files.join(totals, "folder").select(
+    return files.withColumn("totals", totals.scalar()).select(
         "file_name",
         "size_bytes",
         (F.col("size_bytes") / BYTES_PER_MB).alias("size_mb"),
-        "file_count",
-        "total_size_mb",
+        "totals.file_count",
+        "totals.total_size_mb",
     )

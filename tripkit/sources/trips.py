@@ -79,18 +79,14 @@ def union_trips(*frames: DataFrame) -> DataFrame:
 def write_trips(
     df: DataFrame,
     path: str,
-    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write a trip table as Parquet.
-
-    By default an existing ``path`` is an error; a caller that wants to
-    replace earlier output passes ``mode="overwrite"`` explicitly.
+    """Write a trip table as Parquet to a new folder; an existing one is an error.
 
     ``partition_by`` lays files out by column values so that later readers get
     partition pruning on those columns.
     """
-    writer = df.write.mode(mode)
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
