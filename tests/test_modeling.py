@@ -89,6 +89,13 @@ def test_tuning_chooses_lowest_validation_error(spark, sf_small):
     best = min(rows, key=lambda r: (r.validation_rmse, r.max_depth, r.max_iter))
     assert chosen[0] == best
 
+    model = modeling.load_tuned_model(spark, sf_small)
+    assert (model.getMaxDepth(), model.getNumTrees) == (best.max_depth, best.max_iter)
+    scored = modeling.score_with_tuned_model(spark, sf_small)
+    test_ids = modeling.train_test_split(spark, sf_small).where("split = 'test'").select("trip_id")
+    assert sorted(r.trip_id for r in scored.collect()) == sorted(r.trip_id for r in test_ids.collect())
+    assert modeling.load_tuned_model(spark, "/no/such/folder") is None
+
 
 def test_baseline_counts_add_up(spark, sf_small):
     r = modeling.baseline_tip_model(spark, sf_small).collect()[0]

@@ -96,3 +96,11 @@ def test_merge_agrees_with_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
     merged = clean_trips(apply_resubmissions(raw_trips(spark, data_dir), messages(spark, data_dir)))
     assert_same(merged, run_sql(data_dir, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL), key=["trip_id"])
+
+
+def test_every_model_has_a_row_without_scores(spark):
+    from tripkit.operators.predictions import compare_models
+
+    columns = "linear_pred double, rf_pred double, gbt_pred double, tuned_gbt_pred double, tip_amount double"
+    rows = compare_models(spark.createDataFrame([], columns)).collect()
+    assert [(r.n, r.rmse, r.r2) for r in rows] == [(0, None, None)] * 5

@@ -73,3 +73,27 @@ def test_file_inventory_of_a_folder_table(spark, sf_small):
     rows = profiling.file_inventory(spark, root).collect()
     assert len(rows) == 3 and all(r.file_count == 3 for r in rows)
     assert abs(sum(r.size_mb for r in rows) - rows[0].total_size_mb) < 1e-9
+
+
+def test_description_is_compiled_and_covers_empty_tables(spark, sf_small):
+    from tests.test_plans import plan
+    from tripkit.operators.profiling import describe_columns
+    from tripkit.plans.tables import raw_trips
+
+    raw = raw_trips(spark, sf_small)
+    described = describe_columns(raw)
+    assert len(described.collect()) == 14
+    final = plan(described).partition("Initial Plan")[0]
+    assert final.count("HashAggregate (") == final.count("* HashAggregate (") == 2
+    empty = describe_columns(raw.limit(0)).collect()
+    assert len(empty) == 14 and {r["count"] for r in empty} == {0}
+
+
+def test_inventory_totals_cover_all_folders(spark, tmp_path):
+    from tripkit.sources.files import file_inventory
+
+    path = str(tmp_path / "parts")
+    spark.range(12).selectExpr("id", "id % 3 AS part").coalesce(1).write.partitionBy("part").parquet(path)
+    rows = file_inventory(spark, path).collect()
+    assert [r.file_count for r in rows] == [3] * 3
+    assert abs(rows[0].total_size_mb - sum(r.size_mb for r in rows)) < 1e-12
