@@ -66,3 +66,22 @@ def test_per_file_validity_by_physical_file(spark, sf_small):
     assert set(by_file) == set(by_column) == {"trips_2024-03.parquet", "trips_2024-04.parquet"}
     for name in by_file:
         assert tuple(by_file[name])[1:] == tuple(by_column[name])[1:]
+
+
+def test_months_of_differing_types(spark, tmp_path):
+    from tripkit.sources.trips import combine_months
+
+    # Made-up months: one with text times and long zones, one with a fraction of a passenger.
+    months = {
+        "a": "SELECT 1L trip_id, '2024-03-10 02:30:00.25' tpep_pickup_datetime, 161L PULocationID, 'a' source_file",
+        "b": "SELECT 'b' source_file, CAST(2.0 AS DOUBLE) passenger_count, 2L trip_id "
+        "UNION ALL SELECT 'b', CAST(1.5 AS DOUBLE), 3L",
+    }
+    for name, sql in months.items():
+        spark.sql(sql).write.parquet(str(tmp_path / name))
+    trips, misfits = combine_months(spark, [str(tmp_path / m) for m in months], str(tmp_path / "out"))
+    got = {r.trip_id: r for r in trips.collect()}
+    assert str(got[1].tpep_pickup_datetime) == "2024-03-10 02:30:00.250000" and got[1].PULocationID == 161
+    assert (got[2].passenger_count, got[3].passenger_count) == (2, None)
+    assert [tuple(r) for r in misfits.collect()] == [("b", "passenger_count", 1)]
+    assert dict(trips.dtypes)["PULocationID"] == "int"

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit.schema import RESUBMISSION_SCHEMA, SCORE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
@@ -76,6 +78,58 @@ def union_trips(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def with_declared_types(df: DataFrame) -> DataFrame:
+    """The trip columns cast to their declared types, and ``misfits``, the
+    names of the columns whose value doesn't fit its type.
+
+    Such a value becomes NULL: text that is no time, a fraction or a number
+    out of range in an integer column. Times in text are wall-clock times.
+    Missing columns are NULL.
+    """
+    values, misfits = [], []
+    for field in TRIP_SCHEMA.fields:
+        if field.name not in df.columns:
+            values.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        stored, value = F.col(field.name), F.col(field.name).try_cast(field.dataType)
+        fits = value.isNotNull()
+        if isinstance(field.dataType, T.IntegralType):
+            fits = fits & (value.cast("double") == stored.try_cast("double"))
+        values.append(F.when(fits, value).alias(field.name))
+        misfits.append(F.when(stored.isNotNull() & ~fits, F.lit(field.name)))
+    return df.select(*values, F.array_compact(F.array(*misfits)).alias("misfits"))
+
+
+def read_mixed_trips(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read months whose column order and stored types differ as one table.
+
+    Each path is a month's file or a folder of files with the same types.
+    Months with equal types are read in one scan. Returns the trip columns and
+    ``misfits`` (see :func:`with_declared_types`). Prefer :func:`read_trips`
+    for files that already have the declared types.
+    """
+    months: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path in paths:
+        stored = spark.read.parquet(path).schema
+        months.setdefault(stored.json(), (stored, []))[1].append(path)
+    return union_trips(
+        *[with_declared_types(spark.read.schema(stored).parquet(*found)) for stored, found in months.values()]
+    )
+
+
+def combine_months(spark: SparkSession, paths: list[str], output_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write months of differing types as one trip table in the new folder
+    ``output_root``. Returns that table and a report of the values that don't
+    fit: ``source_file``, ``column_name`` and ``n_values``."""
+    both = f"{output_root.rstrip('/')}/trips"
+    read_mixed_trips(spark, *paths).write.parquet(both)
+    written = spark.read.parquet(both)
+    report = written.select("source_file", F.explode("misfits").alias("column_name"))
+    report = report.groupBy("source_file", "column_name").agg(F.count("*").alias("n_values"))
+    report.write.parquet(f"{output_root.rstrip('/')}/misfits")
+    return written.select(*TRIP_COLUMNS), spark.read.parquet(f"{output_root.rstrip('/')}/misfits")
+
+
 def write_trips(
     df: DataFrame,
     path: str,
