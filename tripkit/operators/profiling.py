@@ -235,24 +235,23 @@ def iqr_outlier_summary(
 ) -> DataFrame:
     """Quartiles, fences and the count of values strictly outside them.
 
-    Outliers are reported, never removed. The fences (one row per column)
-    are broadcast and joined to the stacked values on the column name.
+    Outliers are reported, never removed. The fences of all columns form one
+    row, so one aggregate over the table counts every column's outliers.
     """
     fences = quartile_fences(df, cols, k, approximate)
-    counts = (
-        long_values(df, cols)
-        .join(F.broadcast(fences), "column_name")
-        .groupBy("column_name")
-        .agg(F.count_if(_outside(F.col("value"))).alias("outlier_count"))
+    one_row = fences.agg(F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("*")))).alias("f"))
+    values = df.select(*[F.col(c).cast("double").alias(c) for c in cols], one_row.scalar().alias("f"))
+
+    def outside(c: str) -> Column:
+        fence = F.col("f")[c]
+        return (F.col(c) < fence["lower_fence"]) | (F.col(c) > fence["upper_fence"])
+
+    counts = values.agg(*[F.count_if(outside(c)).alias(c) for c in cols])
+    counted = _rows_from_struct_array(
+        counts, [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("outlier_count")) for c in cols]
     )
-    return fences.join(counts, "column_name", "left").select(
-        "column_name",
-        "q1",
-        "q3",
-        "iqr",
-        "lower_fence",
-        "upper_fence",
-        F.coalesce("outlier_count", F.lit(0).cast(T.LongType())).alias("outlier_count"),
+    return fences.join(counted, "column_name").select(
+        "column_name", "q1", "q3", "iqr", "lower_fence", "upper_fence", "outlier_count"
     )
 
 
