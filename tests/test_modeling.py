@@ -103,8 +103,9 @@ def test_baseline_counts_add_up(spark, sf_small):
     from tripkit.plans.tables import clean_trip_table
     from tripkit.ml import features as MF
 
+    clean = clean_trip_table(spark, sf_small)
     rows = MF.assemble_features(
-        MF.fare_tip_rows(clean_trip_table(spark, sf_small)), "numeric", handle_invalid="skip"
+        MF.fare_tip_rows(clean), MF.numeric_features(clean), handle_invalid="skip"
     ).count()
     assert r.n_train + r.n_test == rows
 
@@ -168,3 +169,24 @@ def test_predictions_cover_every_row_and_blend(spark, sf_small):
     assert len(ids) == len(set(ids)) == len(_training(sf_small))
     for r in rows:
         assert math.isclose(r.final_prediction, (r.rf_pred + r.gbt_pred) / 2, rel_tol=1e-12, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_feature_correlations_match_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    got = modeling.feature_correlations(spark, data_dir)
+    expected = run_sql(data_dir, modeling.FEATURE_CORRELATIONS_SQL)
+    assert len(expected) == 171
+    assert_same(got, expected, key=["column_a", "column_b"], abs_=1e-8)
+
+
+def test_correlations_of_few_rows(spark):
+    from tripkit.ml import features as MF
+
+    rows = [(1.0, 2, 5.0), (2.0, 4, 5.0), (float("nan"), 1, 1.0), (float("inf"), 1, 2.0), (None, 9, 3.0)]
+    df = spark.createDataFrame(rows, "a double, b int, c double")
+    found = {(r.column_a, r.column_b): r.correlation for r in MF.feature_correlations(df, ["a", "b", "c"]).collect()}
+    assert found[("a", "b")] == pytest.approx(1.0)
+    assert found[("a", "c")] is None and found[("b", "c")] is None
+    for few in (df.limit(1), df.limit(0)):
+        assert {r.correlation for r in MF.feature_correlations(few, ["a", "b"]).collect()} == {None}

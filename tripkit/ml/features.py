@@ -8,14 +8,22 @@ whose fitted statistics are small (one value per feature or category).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions import features as X
-from tripkit.operators.cleaning import fare_tip_valid_col, model_range_col
+from tripkit.operators.cleaning import (
+    drop_model_columns,
+    fare_tip_valid_col,
+    model_range_col,
+    select_numeric_features,
+)
 
 LABEL = "tip_amount"
 
@@ -40,23 +48,8 @@ FULL_FEATURES: tuple[str, ...] = (
 )
 LABEL_DERIVED: tuple[str, ...] = ("tip_per_mile", "tip_percent_fare")
 LEAK_FREE_FEATURES: tuple[str, ...] = tuple(f for f in FULL_FEATURES if f not in LABEL_DERIVED)
-# The baseline model's 18 features: every numeric trip column but the label
-# and the total (which contains the tip), plus time features.
-NUMERIC_FEATURES: tuple[str, ...] = (
-    "VendorID",
-    "passenger_count",
-    "trip_distance",
-    "RatecodeID",
-    "PULocationID",
-    "DOLocationID",
-    "payment_type",
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tolls_amount",
-    "improvement_surcharge",
-    "congestion_surcharge",
-    "Airport_fee",
+# Numeric features that the baseline model derives from times and the text flag.
+DERIVED_NUMERIC: tuple[str, ...] = (
     "pickup_hour",
     "pickup_dayofweek",
     "trip_duration_minutes",
@@ -66,7 +59,6 @@ FEATURE_SETS: dict[str, tuple[str, ...]] = {
     "full": FULL_FEATURES,
     "leak_free": LEAK_FREE_FEATURES,
     "transformed": X.TRANSFORMED_FEATURES,
-    "numeric": NUMERIC_FEATURES,
 }
 CATEGORICAL_COLUMNS: tuple[str, ...] = ("VendorID", "RatecodeID", "store_and_fwd_flag", "payment_type")
 SCALED_COLUMNS: tuple[str, ...] = ("trip_distance", "fare_amount", "trip_duration_minutes")
@@ -80,6 +72,13 @@ def feature_names(feature_set: str | Sequence[str]) -> list[str]:
     return list(feature_set)
 
 
+def numeric_features(trips: DataFrame) -> list[str]:
+    """Every numeric column of the trip table but its key, the label and the
+    total (which contains the tip), then the derived ones."""
+    table = select_numeric_features(drop_model_columns(trips, ("trip_id", "total_amount")), LABEL)
+    return [*table.columns[:-1], *DERIVED_NUMERIC]
+
+
 def with_model_features(df: DataFrame) -> DataFrame:
     """Add every derived column any feature set uses."""
     out = X.trip_duration(df)
@@ -125,6 +124,35 @@ def features_as_array(df: DataFrame, col: str = "features") -> DataFrame:
     return df.withColumn(col, vector_to_array(F.col(col)))
 
 
+def feature_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pearson correlation of every pair of ``columns``, NULL where one of
+    them is constant. Rows with a NULL, NaN or infinite value don't count.
+
+    Spark ML sums all pairs in one pass; only the matrix of ``columns``
+    reaches the driver.
+    """
+    pairs = "column_a string, column_b string, correlation double"
+    finite = [F.col(c).isNotNull() & (F.abs(c) < float("inf")) for c in columns]
+    rows = df.filter(reduce(and_, finite))
+    # Whether a column is constant is asked exactly, not by a rounded variance.
+    bounds = rows.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in columns for f in (F.min, F.max)]).first()
+    varies = {c: bounds[f"min_{c}"] != bounds[f"max_{c}"] for c in columns}
+    matrix = None
+    if any(varies.values()):
+        vectors = VectorAssembler(inputCols=list(columns), outputCol="v").transform(rows).select("v")
+        matrix = Correlation.corr(vectors, "v").first()[0].toArray()
+
+    def correlation(i: int, j: int) -> float | None:
+        if not (varies[columns[i]] and varies[columns[j]]):
+            return None
+        return float(min(1.0, max(-1.0, matrix[i, j])))
+
+    found = [
+        (columns[i], columns[j], correlation(i, j)) for i in range(len(columns)) for j in range(i + 1, len(columns))
+    ]
+    return df.sparkSession.createDataFrame(found, pairs)
+
+
 def _scaled(
     df: DataFrame,
     cols: Sequence[str],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions import features as X
 from tripkit.schema import DO, DROPOFF, PICKUP, PU, TRIP_COLUMNS
+from tripkit.workspace import checkpointed
 
 CARD = 1
 
@@ -100,3 +101,54 @@ def unusual_demand_days(clean: DataFrame, spark: SparkSession, year: int = 2024)
     return days.join(fences, "day_of_week").select(
         "trip_date", "day_of_week", "trip_count", "lower_fence", "upper_fence", demand.alias("demand")
     )
+
+
+#: Trips that the expected number of a zone and hour of the week weighs as much as.
+PRIOR_TRIPS = 10.0
+
+
+def forecast_zone_demand(valid: DataFrame, train_from: str, test_from: str, test_to: str) -> DataFrame:
+    """Trips starting in each zone in every hour from ``test_from`` up to
+    ``test_to``, forecast from the trips between ``train_from`` and ``test_from``.
+
+    A zone's mean per hour is scaled by how busy all zones together are in
+    that hour of the week, then by how the zone itself departs from that. Both
+    factors are drawn towards 1 where few trips were seen. The trips are read
+    once; what follows works on one row per zone and hour.
+    """
+    start, split, end = (F.lit(t).cast("timestamp_ntz") for t in (train_from, test_from, test_to))
+    hour = F.window(PICKUP, "1 hour")["start"]
+    counts = checkpointed(
+        valid.filter((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
+        .groupBy(PU, hour.alias("window_start"))
+        .agg(F.count("*").alias("n"))
+    )
+    slot = (F.weekday("window_start") * 24 + F.hour("window_start")).alias("slot")
+
+    def hours(first: F.Column, last: F.Column) -> DataFrame:
+        each = F.sequence(first, last - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+        return valid.sparkSession.range(1).select(F.explode(each).alias("window_start")).select("window_start", slot)
+
+    slots = hours(start, split).groupBy("slot").agg(F.count("*").alias("slot_hours"))
+    seen = counts.filter(F.col("window_start") < split).select(PU, slot, "n")
+    zones = seen.groupBy(PU).agg(F.sum("n").alias("zone_trips"))
+    share = F.col("slot_hours") / hours(start, split).count()
+    total = seen.agg(F.sum("n")).first()[0] or 0
+
+    busy = (F.coalesce("slot_trips", F.lit(0)) + PRIOR_TRIPS) / (total * share + PRIOR_TRIPS)
+    slots = slots.join(seen.groupBy("slot").agg(F.sum("n").alias("slot_trips")), "slot", "left")
+    slots = slots.select("slot", "slot_hours", (busy * share).alias("slot_share"))
+    own = seen.groupBy(PU, "slot").agg(F.sum("n").alias("own_trips"))
+    expected = F.col("zone_trips") * F.col("slot_share")
+    departs = (F.coalesce("own_trips", F.lit(0)) + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
+    rates = (
+        zones.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(7 * 24 - 1))))
+        .join(slots, "slot")
+        .join(own, [PU, "slot"], "left")
+        .select(PU, "slot", (expected * departs / F.col("slot_hours")).alias("predicted_count"))
+    )
+    return (
+        rates.join(hours(split, end), "slot")
+        .join(counts, [PU, "window_start"], "left")
+        .select(PU, "window_start", "predicted_count", F.coalesce("n", F.lit(0)).cast("long").alias("actual_count"))
+    )

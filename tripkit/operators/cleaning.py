@@ -293,18 +293,11 @@ def drop_model_columns(df: DataFrame, cols: Sequence[str] = MODEL_EXCLUDED_COLUM
     return df.drop(*cols)
 
 
-# Zone and code columns that are numeric but are identifiers, not measures.
-ID_LIKE_COLUMNS: tuple[str, ...] = ("VendorID", "RatecodeID", PU, DO, "payment_type")
-
-
-def select_numeric_features(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> list[str]:
-    """Names of numeric columns other than the label and ``exclude``."""
-    skip = set(exclude) | {label}
-    return [
-        f.name
-        for f in df.schema.fields
-        if isinstance(f.dataType, T.NumericType) and f.name not in skip
-    ]
+def select_numeric_features(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> DataFrame:
+    """The numeric columns of ``df`` but for ``exclude``, the label last."""
+    skip = {*exclude, label}
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    return df.select(*[c for c in numeric if c not in skip], label)
 
 
 def cleaning_funnel_by_file(raw: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:

@@ -83,6 +83,11 @@ def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.unusual_demand_days(clean_trip_table(spark, data_dir), spark)
 
 
+def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per zone and hour of December 2024, forecast from the months before."""
+    return A.forecast_zone_demand(valid_trip_table(spark, data_dir), "2024-01-01", "2024-12-01", "2025-01-01")
+
+
 # Jobs of this module that take (spark, data_dir).
 JOBS: tuple[str, ...] = (
     "duplicate_trip_groups",
@@ -90,4 +95,5 @@ JOBS: tuple[str, ...] = (
     "tip_generosity_by_time",
     "zone_taxi_balance",
     "unusual_demand_days",
+    "forecast_zone_demand",
 )

@@ -298,9 +298,10 @@ def tip_model_notebook_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear model on the 18 numeric features: n_train, n_test, rmse, r2."""
-    rows = MF.fare_tip_rows(clean_trip_table(spark, data_dir))
-    assembled = MF.assemble_features(rows, "numeric", handle_invalid="skip", key="trip_id")
+    """Linear model on all numeric features: n_train, n_test, rmse, r2."""
+    clean = clean_trip_table(spark, data_dir)
+    rows, names = MF.fare_tip_rows(clean), MF.numeric_features(clean)
+    assembled = MF.assemble_features(rows, names, handle_invalid="skip", key="trip_id")
     parts = split_rows(assembled)
     model = MM.fit_linear(parts.train)
     n_train = parts.train.count()
@@ -315,6 +316,12 @@ def baseline_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the numeric features go with each other and with the tip."""
+    clean = clean_trip_table(spark, data_dir)
+    return MF.feature_correlations(MF.fare_tip_rows(clean), [*MF.numeric_features(clean), MF.LABEL])
+
+
 # ------------------------------------------------------------ DuckDB SQL
 # DuckDB SQL stating the deterministic feature tables (fitted models have
 # none; their tests check optimality and error bounds instead).
@@ -415,6 +422,30 @@ FROM c
 CROSS JOIN sizes
 """
 
+_TABLE_FEATURES = (
+    "VendorID passenger_count trip_distance RatecodeID PULocationID DOLocationID payment_type fare_amount "
+    "extra mta_tax tolls_amount improvement_surcharge congestion_surcharge Airport_fee"
+)
+_CORRELATED = {
+    **{c: c for c in _TABLE_FEATURES.split()},
+    "pickup_hour": _HOUR,
+    "pickup_dayofweek": _DOW,
+    "trip_duration_minutes": _DUR,
+    "store_and_fwd_flag_numeric": "CASE WHEN store_and_fwd_flag = 'Y' THEN 1 ELSE 0 END",
+    "tip_amount": "tip_amount",
+}
+_CORRELATED_PAIRS = [(a, b) for i, a in enumerate(_CORRELATED) for b in list(_CORRELATED)[i + 1 :]]
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH features AS (
+  SELECT {", ".join(f"CAST({expr} AS DOUBLE) AS {name}" for name, expr in _CORRELATED.items())}
+  FROM ({CLEAN_TRIPS_SQL}) c WHERE fare_amount > 0 AND tip_amount >= 0),
+usable AS (SELECT * FROM features WHERE {" AND ".join(f"abs({c}) < 'inf'::DOUBLE" for c in _CORRELATED)})
+{" UNION ALL ".join(
+    f"SELECT '{a}' AS column_a, '{b}' AS column_b, CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) "
+    f"THEN corr({a}, {b}) END AS correlation FROM usable" for a, b in _CORRELATED_PAIRS)}
+"""
+
 
 # Jobs of this module that take (spark, data_dir).
 JOBS: tuple[str, ...] = (
@@ -434,4 +465,5 @@ JOBS: tuple[str, ...] = (
     "tip_model_leak_free",
     "tip_model_notebook_study",
     "baseline_tip_model",
+    "feature_correlations",
 )
