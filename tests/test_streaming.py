@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ from tripkit.operators.cleaning import clean_trips, filter_valid_locations
 from tripkit.plans import cleaning, resubmissions, streams
 from tripkit.plans.tables import raw_trips
 from tripkit.streaming import jobs as J
-from tripkit.streaming.io import run_to_completion
+from tripkit.streaming.io import newest_parts, read_parts, replace_parts, run_to_completion
 
 
 def _write_monthly(src_table: str, folder: str, months: list[str]) -> None:
@@ -84,8 +85,9 @@ def test_resubmission_stream_latest_wins_in_any_order(spark, odd_dir, folders):
     for i in range(3):
         part = msgs.slice(cuts[i], cuts[i + 1] - cuts[i])
         pq.write_table(part, os.path.join(src, f"messages-{i}.parquet"))
-        run_to_completion(J.start_resubmission_stream(spark, src, out, cp, max_files_per_trigger=1))
-    got = J.read_current_trips(spark, raw_trips(spark, odd_dir), out)
+        trips = raw_trips(spark, odd_dir)
+        run_to_completion(J.start_resubmission_stream(spark, src, trips, out, cp, max_files_per_trigger=1))
+    got = J.read_current_trips(spark, out)
     assert_same(got, run_sql(odd_dir, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL), key=["trip_id"])
 
 
@@ -124,19 +126,56 @@ def test_stream_aggregates_match_sql(spark, odd_dir, fn, sql, key):
 
 
 def test_replayed_epoch_adds_nothing(spark, folders):
-    from tripkit.streaming.io import epoch_writer, latest_per_key
-
     _, out, _ = folders
-    write = epoch_writer(out)
-    first = spark.createDataFrame([(1, 5), (2, 7)], "LocationID int, pickup_count long")
-    second = spark.createDataFrame([(1, 9)], "LocationID int, pickup_count long")
-    write(first, 0)
-    write(second, 1)
-    write(second, 1)  # the same batch replayed after a failure
-    got = sorted(tuple(r) for r in latest_per_key(spark, out, ["LocationID"]).collect())
+    schema = "LocationID int, pickup_count long, part int"
+    assert newest_parts(spark, out) == {}
+    first = spark.createDataFrame([(1, 5, 0), (2, 7, 1)], schema)
+    second = spark.createDataFrame([(1, 9, 0)], schema)
+    replace_parts(first, out, 0)
+    replace_parts(second, out, 1)
+    replace_parts(second, out, 1)  # the same batch replayed after a failure
+    got = sorted(tuple(r) for r in read_parts(spark, out, "LocationID int, pickup_count long").collect())
     assert got == [(1, 9), (2, 7)]
 
 
+@pytest.mark.parametrize(
+    "fn,sql,key",
+    [
+        (streams.stream_clean_trip_records, cleaning.CLEAN_TRIPS_SQL, ["trip_id"]),
+        (streams.stream_hourly_demand, streams.HOURLY_DEMAND_SQL, ["window_start"]),
+        (streams.stream_zone_activity, streams.ZONE_ACTIVITY_TOTALS_SQL, ["LocationID"]),
+    ],
+    ids=["clean", "hourly_demand", "zone_activity"],
+)
+def test_stream_queries_resume(spark, sf_small, fn, sql, key):
+    """A second call reads only the months that arrived since the first."""
+    folder = tempfile.mkdtemp(prefix="tripkit-resume-")
+    months = os.path.join(folder, "trip_records.parquet")
+    os.makedirs(months)
+    table = os.path.join(sf_small, "trip_records.parquet")
+    _write_monthly(table, months, MONTHS[6:])
+    before = fn(spark, folder).collect()
+    assert sorted(fn(spark, folder).collect(), key=str) == sorted(before, key=str)
+    _write_monthly(table, months, MONTHS[:6])
+    assert_same(fn(spark, folder), run_sql(sf_small, sql), key=key)
+
+
+def test_resubmission_query_resumes(spark, sf_small):
+    """Newer messages come first; the older ones of the second call don't undo them."""
+    folder = tempfile.mkdtemp(prefix="tripkit-resume-")
+    shutil.copy(os.path.join(sf_small, "trip_records.parquet"), folder)
+    arrived = os.path.join(folder, "trip_resubmissions.parquet")
+    os.makedirs(arrived)
+    messages = pq.read_table(os.path.join(sf_small, "trip_resubmissions.parquet"))
+    messages = messages.take(pc.sort_indices(messages, sort_keys=[("received_at", "descending")]))
+    half = messages.num_rows // 2
+    pq.write_table(messages.slice(0, half), os.path.join(arrived, "late.parquet"))
+    streams.stream_trip_resubmissions(spark, folder)
+    pq.write_table(messages.slice(half), os.path.join(arrived, "early.parquet"))
+    expected = run_sql(sf_small, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL)
+    assert_same(streams.stream_trip_resubmissions(spark, folder), expected, key=["trip_id"])
+
+
 def test_old_files_are_kept_with_a_longer_file_age(spark, odd_dir, folders):
     src, out, cp = folders
     table = os.path.join(odd_dir, "trip_records.parquet")

@@ -1,8 +1,9 @@
 """Streaming jobs run over the tables of a data folder.
 
-Each call runs its query in a fresh folder of the shared folder with an
-``availableNow`` trigger: it processes every file present, then stops, and
-the result is read back from what the query wrote.
+Every job has one folder per input in the shared folder. A call processes the
+files that arrived since the last one (``availableNow``), then stops; a call
+after a crash resumes there. The result is read back from what the job wrote.
+Delivered files must not change. Run one call for a job and input at a time.
 """
 
 from __future__ import annotations
@@ -39,41 +40,42 @@ FROM p FULL OUTER JOIN d ON p.LocationID = d.LocationID
 """
 
 
-def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = workspace.run_dir(spark, job)
-    return workspace.join(run, "output"), workspace.join(run, "checkpoint")
+def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    folder = workspace.job_dir(spark, job, source)
+    return workspace.join(folder, "output"), workspace.join(folder, "checkpoint")
 
 
 def stream_clean_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trip files as a stream; the cleaned table it appended to."""
-    output, checkpoint = _folders(spark, "stream_clean_trips")
     source = exact_glob(table_path(data_dir, "trip_records"))
+    output, checkpoint = _folders(spark, "stream_clean_trips", source)
     run_to_completion(J.start_clean_stream(spark, source, output, checkpoint))
     return J.read_clean_output(spark, output)
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly trips and revenue kept current over a stream of trip files."""
-    output, checkpoint = _folders(spark, "stream_hourly_demand")
     source = exact_glob(table_path(data_dir, "trip_records"))
+    output, checkpoint = _folders(spark, "stream_hourly_demand", source)
     run_to_completion(J.start_hourly_demand_stream(spark, source, output, checkpoint))
     return J.read_hourly_demand(spark, output)
 
 
 def stream_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups, dropoffs and total activity per zone over a stream of trip files."""
-    output, checkpoint = _folders(spark, "stream_zone_activity")
     source = exact_glob(table_path(data_dir, "trip_records"))
+    output, checkpoint = _folders(spark, "stream_zone_activity", source)
     run_to_completion(J.start_zone_activity_stream(spark, source, output, checkpoint))
     return J.read_zone_activity(spark, output)
 
 
 def stream_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current clean trips after a stream of correction and void messages."""
-    output, checkpoint = _folders(spark, "stream_resubmissions")
     source = exact_glob(table_path(data_dir, "trip_resubmissions"))
-    run_to_completion(J.start_resubmission_stream(spark, source, output, checkpoint))
-    return J.read_current_trips(spark, raw_trips(spark, data_dir), output)
+    output, checkpoint = _folders(spark, "stream_resubmissions", source)
+    trips = raw_trips(spark, data_dir)
+    run_to_completion(J.start_resubmission_stream(spark, source, trips, output, checkpoint))
+    return J.read_current_trips(spark, output)
 
 
 # Jobs of this module that take (spark, data_dir).

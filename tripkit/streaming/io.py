@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+import uuid
+from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +15,7 @@ from pyspark.sql.types import StructType
 from tripkit.schema import RESUBMISSION_SCHEMA, TRIP_SCHEMA
 
 EPOCH = "epoch"
-
+INDEX_SCHEMA = "part int, folder string"
 
 #: A file age that no feed reaches, so late files are never skipped.
 KEEP_EVERY_FILE = "36500d"
@@ -58,35 +61,56 @@ def message_stream(
     return file_stream(spark, path, RESUBMISSION_SCHEMA, max_files_per_trigger, max_file_age)
 
 
-def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch to ``path/epoch=N``.
+def _index(path: str, epoch_id: int | None = None) -> str:
+    return f"{path}/index" if epoch_id is None else f"{path}/index/{EPOCH}={epoch_id}"
+
+
+def newest_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    """Folder of the newest version of every part; empty before the first write."""
+    try:
+        files = spark.read.schema(INDEX_SCHEMA).parquet(_index(path)).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    newest = max(int(re.search(rf"/{EPOCH}=(-?\d+)/", f)[1]) for f in files)
+    # A replayed batch lists its parts twice; both versions hold the same rows.
+    rows = spark.read.schema(INDEX_SCHEMA).parquet(_index(path, newest)).groupBy("part").agg(F.max("folder")).collect()
+    return dict(tuple(row) for row in rows)
 
-    Nothing is ever deleted. A batch replayed after a failure has the same
-    epoch number and, from the same restored state and input, emits the same
-    rows again; readers keep one row per key and epoch, so a replay adds no
-    extra count.
+
+def replace_parts(df: DataFrame, path: str, epoch_id: int) -> None:
+    """Write new versions of the parts that the column ``part`` of ``df`` names.
+
+    Every call writes a new folder, then a small index file with the newest
+    folder of each part. Until that file is there, readers see the versions
+    before, so a crash or a replayed batch never shows half a batch or a row
+    twice. Reading costs the same after any number of batches. Superseded
+    versions stay until the folder's owner removes them.
     """
+    spark, folder = df.sparkSession, f"{path}/data/{epoch_id}-{uuid.uuid4().hex[:12]}"
+    df.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+    files = spark.read.schema(df.schema).parquet(folder).inputFiles()
+    written = {int(part) for f in files for part in re.findall(r"/part=(\d+)/", f)}
+    parts = newest_parts(spark, path) | {part: f"{folder}/part={part}" for part in written}
+    index = spark.createDataFrame(sorted(parts.items()), INDEX_SCHEMA)
+    index.coalesce(1).write.mode("append").parquet(_index(path, epoch_id))
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{path}/{EPOCH}={int(epoch_id)}")
 
-    return write
+def read_parts(spark: SparkSession, path: str, schema: StructType, parts: Iterable[int] | None = None) -> DataFrame:
+    """The newest version of all parts, or of the given ones."""
+    newest = newest_parts(spark, path)
+    folders = [newest[p] for p in (newest if parts is None else parts) if p in newest]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """For each key, the row written by the latest epoch under ``path``.
+def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for complete results, each replacing the last."""
 
-    Update-mode aggregations emit a key's new running value whenever it
-    changes; the latest emission is the current value. Picking it is a
-    grouped ``max_by``, aggregated partially in every task.
-    """
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in set(keys) | {EPOCH}]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("v"))
-    out = latest.select(*keys, "v.*")
-    if schema is not None:
-        out = out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return out
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        replace_parts(batch.withColumn("part", F.lit(0)), path, epoch_id)
+
+    return write
 
 
 def run_to_completion(query: StreamingQuery) -> None:
@@ -95,4 +119,3 @@ def run_to_completion(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
-

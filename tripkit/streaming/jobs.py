@@ -17,13 +17,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripkit.operators.cleaning import clean_trips, filter_valid_locations
-from tripkit.operators.resubmissions import CHANGE_KINDS, merge_latest
+from tripkit.operators.resubmissions import latest_messages
 from tripkit.operators.routes import zone_activity_all
-from tripkit.schema import PICKUP, TRIP_SCHEMA, TRIP_VALUE_COLUMNS
+from tripkit.schema import PICKUP, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_VALUE_COLUMNS
 from tripkit.streaming.io import (
-    epoch_writer,
-    latest_per_key,
     message_stream,
+    newest_parts,
+    read_parts,
+    replace_parts,
+    snapshot_writer,
     trip_stream,
 )
 
@@ -102,7 +104,16 @@ def zone_activity_aggregate(trips: DataFrame) -> DataFrame:
     return zone_activity_all(filter_valid_locations(clean_trips(trips))).drop("total_activity")
 
 
-def _start_update_stream(
+ZONE_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("LocationID", T.IntegerType()),
+        T.StructField("pickup_count", T.LongType()),
+        T.StructField("dropoff_count", T.LongType()),
+    ]
+)
+
+
+def _start_snapshot_stream(
     aggregate: DataFrame,
     output: str,
     checkpoint: str,
@@ -110,9 +121,9 @@ def _start_update_stream(
     interval: str | None,
 ) -> StreamingQuery:
     writer = (
-        aggregate.writeStream.outputMode("update")
+        aggregate.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(epoch_writer(output))
+        .foreachBatch(snapshot_writer(output))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -129,16 +140,16 @@ def start_hourly_demand_stream(
 ) -> StreamingQuery:
     """Keep hourly trip counts and revenue current as trip files arrive.
 
-    Each micro-batch emits the hours it changed with their new totals; they
-    are written to ``output/epoch=N`` (see :func:`read_hourly_demand`).
+    Each micro-batch writes the table of all hours anew, which has one row per
+    calendar hour; :func:`read_hourly_demand` reads the newest.
     """
     agg = hourly_demand_aggregate(trip_stream(spark, source, max_files_per_trigger, max_file_age))
-    return _start_update_stream(agg, output, checkpoint, available_now, interval)
+    return _start_snapshot_stream(agg, output, checkpoint, available_now, interval)
 
 
 def read_hourly_demand(spark: SparkSession, output: str) -> DataFrame:
-    """Current totals per hour: each hour's latest emitted row."""
-    return latest_per_key(spark, output, ["window_start"], HOURLY_DEMAND_SCHEMA)
+    """Current totals per hour."""
+    return read_parts(spark, output, HOURLY_DEMAND_SCHEMA)
 
 
 def start_zone_activity_stream(
@@ -153,82 +164,98 @@ def start_zone_activity_stream(
 ) -> StreamingQuery:
     """Keep pickup and dropoff counts per zone current as trip files arrive."""
     agg = zone_activity_aggregate(trip_stream(spark, source, max_files_per_trigger, max_file_age))
-    return _start_update_stream(agg, output, checkpoint, available_now, interval)
+    return _start_snapshot_stream(agg, output, checkpoint, available_now, interval)
 
 
 def read_zone_activity(spark: SparkSession, output: str) -> DataFrame:
     """Current counts per zone, with their sum."""
-    latest = latest_per_key(spark, output, ["LocationID"])
-    return latest.select(
-        F.col("LocationID").cast(T.IntegerType()),
-        F.col("pickup_count").cast(T.LongType()),
-        F.col("dropoff_count").cast(T.LongType()),
-        (F.col("pickup_count") + F.col("dropoff_count")).cast(T.LongType()).alias("total_activity"),
-    )
+    counts = read_parts(spark, output, ZONE_COUNTS_SCHEMA)
+    return counts.withColumn("total_activity", F.col("pickup_count") + F.col("dropoff_count"))
 
 
 # ------------------------------------------------------------ resubmissions
 
+# What a message sets. Both are NULL for a trip as it was delivered.
 _MESSAGE_FIELDS = ["received_at", "change_kind", *TRIP_VALUE_COLUMNS]
+MERGED_SCHEMA = (
+    T.StructType(list(TRIP_SCHEMA.fields))
+    .add("received_at", T.TimestampNTZType())
+    .add("change_kind", T.StringType())
+)
+
 
+def _with_part(df: DataFrame, parts: int) -> DataFrame:
+    key = F.pmod(F.xxhash64("trip_id"), F.lit(parts))
+    return df.withColumn("part", key.cast("int"))
 
-def latest_message_aggregate(messages: DataFrame) -> DataFrame:
-    """Running latest correction or void per trip.
 
-    ``max`` over (received_at, values...) keeps the newest message even when
-    an older one arrives later; exact repeats leave it unchanged. The state
-    holds one row per trip that has messages.
+def merge_messages(output: str, parts: int):
+    """A ``foreachBatch`` function that merges messages into the trip table.
+
+    Only the parts that hold a trip of the batch are read and written anew. A
+    row keeps the time of the message it shows, and of two messages the later
+    one is the greater, so an older or repeated message changes nothing. A
+    voided trip keeps its row, marked, for the same reason.
     """
-    return (
-        messages.filter(F.col("change_kind").isin(*CHANGE_KINDS))
-        .groupBy("trip_id")
-        .agg(F.max(F.struct(*_MESSAGE_FIELDS)).alias("m"))
-    )
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = [r.part for r in _with_part(batch.select("trip_id"), parts).select("part").distinct().collect()]
+        if not touched:
+            return
+        table = read_parts(spark, output, MERGED_SCHEMA, touched)
+        shown = F.struct(*_MESSAGE_FIELDS)
+        message = F.struct(*[F.col(f"m_{c}").alias(c) for c in _MESSAGE_FIELDS])
+        merged = table.join(latest_messages(batch), "trip_id", "full_outer").select(
+            "trip_id", "source_file", F.greatest(shown, message).alias("row")
+        )
+        merged = merged.select("trip_id", "source_file", "row.*").select(*MERGED_SCHEMA.fieldNames())
+        replace_parts(_with_part(merged, parts), output, epoch_id)
+
+    return merge
 
 
 def start_resubmission_stream(
     spark: SparkSession,
     source: str,
+    trips: DataFrame,
     output: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
     max_file_age: str | None = None,
+    parts: int = 32,
 ) -> StreamingQuery:
-    """Track the latest message per trip as message files arrive.
+    """Merge correction and void messages into a trip table as they arrive.
 
-    Each micro-batch writes the trips whose latest message changed to
-    ``output/epoch=N``. The current trip table is merged on read
-    (:func:`read_current_trips`): rewriting the whole trip table for every
-    micro-batch would cost the full table each time.
+    The first start copies ``trips`` to ``output``, split into ``parts`` by a
+    hash of the trip; later starts go on with that table. More parts mean less
+    to rewrite for a batch of few messages. Keep the number once chosen.
     """
-    agg = latest_message_aggregate(message_stream(spark, source, max_files_per_trigger, max_file_age))
-    return _start_update_stream(agg, output, checkpoint, available_now, interval)
-
-
-def read_latest_messages(spark: SparkSession, output: str) -> DataFrame:
-    """Latest message per trip from the emitted log, in merge form."""
-    log = spark.read.parquet(output)
-    return (
-        log.groupBy("trip_id")
-        .agg(F.max("m").alias("m"))
-        .select("trip_id", *[F.col(f"m.{f}").alias(f"m_{f}") for f in _MESSAGE_FIELDS])
-    )
+    if not newest_parts(spark, output):
+        delivered = trips.withColumns(
+            {"received_at": F.lit(None).cast("timestamp_ntz"), "change_kind": F.lit(None).cast("string")}
+        )
+        replace_parts(_with_part(delivered, parts), output, -1)
+    messages = message_stream(spark, source, max_files_per_trigger, max_file_age)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_messages(output, parts))
+    return _trigger(writer, available_now, interval).start()
 
 
-def read_current_trips(spark: SparkSession, trips: DataFrame, output: str) -> DataFrame:
-    """Clean trips after merging the latest message of each trip."""
-    return clean_trips(merge_latest(trips, read_latest_messages(spark, output)))
+def read_current_trips(spark: SparkSession, output: str) -> DataFrame:
+    """Clean trips as the messages so far left them."""
+    table = read_parts(spark, output, MERGED_SCHEMA)
+    current = table.filter(~F.col("change_kind").eqNullSafe("void"))
+    return clean_trips(current.select(*TRIP_COLUMNS))
 
 
 __all__ = [
     "hourly_demand_aggregate",
-    "latest_message_aggregate",
+    "merge_messages",
     "read_clean_output",
     "read_current_trips",
     "read_hourly_demand",
-    "read_latest_messages",
     "read_zone_activity",
     "start_clean_stream",
     "start_hourly_demand_stream",

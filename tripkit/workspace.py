@@ -9,6 +9,7 @@ temporary folder, which is then registered as its checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,10 +65,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tripkit/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of a job that resumes, one for each ``source``."""
+    return f"{shared_dir(spark)}/tripkit/{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
 def join(*parts: str) -> str:
     """Join path parts; keeps URI schemes such as ``hdfs://`` intact."""
     head, *rest = parts
     return head.rstrip("/") + "".join("/" + p.strip("/") for p in rest) if rest else head
 
 
-__all__ = ["join", "run_dir", "shared_dir"]
+__all__ = ["job_dir", "join", "run_dir", "shared_dir"]
