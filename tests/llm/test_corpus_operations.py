@@ -41,7 +41,7 @@ def texts():
         (1, base), (2, base), (3, " ".join(edited)), (4, prose(2, 90)), (5, None), (6, ""),
         (7, "two words"), (8, "Two words!"), (None, prose(3, 40)), (9, prose(4, 30)), (9, prose(4, 30)),
         (10, prose(5, 9000)), (11, prose(6, 50) + "\n" + prose(7, 25) + "\n" + prose(8, 50)),
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -114,7 +114,9 @@ def test_merging_runs():
 
 
 def test_quality_model_on_held_out_rows(spark):
-    junk = lambda i: " ".join(w + "%%%" for w in prose(i, 60).split())
+    def junk(i: int) -> str:
+        return " ".join(w + "%%%" for w in prose(i, 60).split())
+
     rows = [(i, junk(i) if i % 4 == 0 else prose(i, 60)) for i in range(400)]
     docs = spark.createDataFrame([*rows, (None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(400)], "doc_id long, quality int")
@@ -128,7 +130,7 @@ def test_url_verdicts(spark):
     urls = [
         "http://a.com/x", "https://M.Example.com/en/1", "https://www.example.com/en/1",
         "http://x.net/es/?q", "http://xnet/es/", None, "no scheme",
-    ]
+    ]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = [(r.host, r.rule, r.verdict) for r in url_filter.filter_urls(pages).orderBy("page_id").collect()]
     assert got[:4] == [
@@ -171,6 +173,15 @@ def test_token_counts_of_chunks():
         assert counter.count_all([text, "a b"]) == [len(counter.model.encode(text)), 2]
 
 
+def test_texts_without_spaces_are_not_encoded_over_and_over():
+    counter = token_counts.ChunkedCounter(f"{TOKENIZERS}/piece_bpe_32k.model", 200, 20)
+    text, encoded = "abcdefghij" * 2000, []
+    starts = counter._starts
+    counter._starts = lambda t, start, end: encoded.append(end - start) or starts(t, start, end)
+    assert counter.count_all([text]) == [len(counter.model.encode(text))]
+    assert sum(encoded) < 4 * len(text)
+
+
 def test_packing_holds_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 

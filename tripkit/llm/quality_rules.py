@@ -16,12 +16,12 @@ SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
 #: Frequent short words of English, French, German and Spanish prose.
-STOP_WORDS = [
-    "the", "of", "and", "to", "in", "is", "that", "it", "was", "for", "on", "are", "as", "with",
-    "le", "la", "les", "de", "des", "et", "est", "en", "un", "une", "du", "que", "dans", "pour",
-    "der", "die", "das", "und", "ist", "von", "den", "mit", "ein", "eine", "dem", "zu", "für",
-    "el", "los", "las", "y", "por", "con", "del", "se", "para", "al",
-]
+STOP_WORDS = (
+    "the of and to in is that it was for on are as with "
+    "le la les de des et est en un une du que dans pour "
+    "der die das und ist von den mit ein eine dem zu für "
+    "el los las y por con del se para al"
+).split()
 
 
 @dataclass(frozen=True)

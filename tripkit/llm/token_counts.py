@@ -8,6 +8,7 @@ the vocabulary could cross, so the sum equals the whole text's count.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 #: The character that stands for a space in the pieces.
 SPACE = "▁"
+#: A space between two non-spaces.
+STABLE = re.compile(f"[^ {SPACE}] [^ {SPACE}]")
 
 
 class ChunkedCounter:
@@ -70,7 +73,12 @@ class ChunkedCounter:
             overlap = self.overlap_chars
             while True:
                 next_start = max(start, end - overlap)
-                next_end = min(end + self.chunk_chars, len(text))
+                if next_start > start and not STABLE.search(text, next_start, end):
+                    overlap *= 2
+                    continue
+                # A chunk that can't be cut doubles, so its parts are encoded twice at most.
+                step = self.chunk_chars if next_start > start else max(self.chunk_chars, end - start)
+                next_end = min(end + step, len(text))
                 following = self._starts(text, next_start, next_end)
                 if next_start == start:
                     # No stable boundary anywhere: both chunks become one.
@@ -90,12 +98,7 @@ class ChunkedCounter:
         """The last stable boundary that both encodings have inside the overlap."""
         both = {a for a in left if a > max(low, least)} & set(right)
         for a in sorted(both, reverse=True):
-            if (
-                a + 1 < high
-                and text[a] == " "
-                and text[a - 1] not in (" ", SPACE)
-                and text[a + 1] not in (" ", SPACE)
-            ):
+            if STABLE.match(text, a - 1, high):
                 return a
         return None
 
