@@ -164,7 +164,17 @@ def test_boilerplate_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
     assert all(got[i] == f"{prose(i, 30)}\n{prose(-i, 30)}" for i in range(1, 20))
-    assert (got[50], got[51], got[52]) == (None, "subscribe now", "x\nsubscribe now")
+    assert (got[50], got[51], got[52]) == (None, "", "x\nsubscribe now")
+
+
+def test_boilerplate_goes_from_short_pages_and_copies_stay(spark):
+    passage = prose(500, 60)
+    rows = [(i, f"{prose(i, 4)}\n{passage}", "s") for i in range(1, 20)]
+    rows += [(i, f"{prose(600, 20)}\n{prose(601, 20)}", "s") for i in range(100, 110)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert all(got[i] == prose(i, 4) for i in range(1, 20))
+    assert all(got[i] == f"{prose(600, 20)}\n{prose(601, 20)}" for i in range(100, 110))
 
 
 def test_token_counts_of_chunks():

@@ -16,20 +16,23 @@ def boilerplate_lines(
     docs: DataFrame, host_col: str, text_col: str, max_ratio: float, min_pages: int
 ) -> DataFrame:
     """Per site, the hashes of the lines on more than ``max_ratio`` of its
-    pages and on ``min_pages`` at least.
+    pages and on ``min_pages`` at least. Texts with the same lines count as one
+    page, so copies of a page don't turn its content into boilerplate.
 
     A site's list is short at any size: it has at most
     1 / ``max_ratio`` times as many entries as an average page has lines.
     """
-    site = docs.select(_site(F.col(host_col)).alias("site"), F.col(text_col).alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda line: F.trim(line) != "")
+    hashes = F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))
+    pages = docs.select(_site(F.col(host_col)).alias("site"), hashes.alias("lines")).distinct()
+    pages = written(pages, "pages")
     pages_with_line = (
-        site.select("site", F.explode(F.array_distinct(F.transform(lines, lambda x: F.xxhash64(x)))).alias("line"))
+        pages.select("site", F.explode("lines").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    totals = site.groupBy("site").agg(F.count("*").alias("total"))
+    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     return (
         pages_with_line.join(totals, "site")
         .where(F.col("pages") > max_ratio * F.col("total"))
@@ -44,14 +47,11 @@ def drop_boilerplate(
     text_col: str = "text",
     max_ratio: float = 0.02,
     min_pages: int = 5,
-    max_dropped: float = 0.5,
 ) -> DataFrame:
     """``docs`` with its rows and columns, without boilerplate lines in the text.
 
-    A text that would lose more than ``max_dropped`` of its characters stays
-    as it is: boilerplate frames a page's content, while a page of frequent
-    lines alone is a copy of another page. Null texts stay null, blank lines
-    stay, and every repeated row counts as a page.
+    Every such line goes, whatever share of its text it makes up; a text of
+    nothing else becomes empty. Null texts stay null and blank lines stay.
     """
     common = written(boilerplate_lines(docs, host_col, text_col, max_ratio, min_pages), "boilerplate")
     names = docs.columns
@@ -62,12 +62,8 @@ def drop_boilerplate(
     kept = F.array_join(
         F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("boilerplate", F.xxhash64(line))), "\n"
     )
-    cleaned = rows.select("row", F.when(F.col("boilerplate").isNotNull(), kept).alias("kept"))
-    enough = F.length("kept") >= (1 - max_dropped) * F.length(text)
-    new_text = F.when(enough, F.col("kept")).otherwise(text)
-    return cleaned.select(
-        *[new_text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in names]
-    )
+    new_text = F.when(F.col("boilerplate").isNotNull(), kept).otherwise(text)
+    return rows.select(*[new_text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in names])
 
 
 def document_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
