@@ -18,6 +18,7 @@ from tripkit.llm import (
     packing,
     quality_model,
     quality_rules,
+    storage,
     token_counts,
     url_filter,
     web_archive,
@@ -83,6 +84,28 @@ def test_near_duplicates(docs, texts):
     assert sorted(i or 0 for i in ids) == [0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
+def test_pairs_in_large_buckets_are_found(spark):
+    # All sets share a template, but only the two of a pair are 0.8 similar.
+    rng = np.random.default_rng(7)
+    template, n_pairs = rng.integers(-(2**63), 2**63, 60), 3000
+    rows = []
+    for pair in range(n_pairs):
+        shared = rng.integers(-(2**63), 2**63, 29)
+        for k in (0, 1):
+            own = rng.integers(-(2**63), 2**63, 11)
+            rows.append((2 * pair + k, np.concatenate([template, shared, own]).tolist()))
+    a, b = set(rows[0][1]), set(rows[1][1])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.81
+    runs = near_duplicates.n_runs(0.8, 0.998)
+    values = near_duplicates.signatures(F.col("shingles"), runs)
+    n = near_duplicates.COORDINATES
+    sets = spark.createDataFrame(rows, "set_id long, shingles array<long>").select("set_id", values.alias("v"))
+    sets = sets.select("set_id", F.slice("v", 1, n).alias("signature"), F.slice("v", n + 1, 10**6).alias("paths"))
+    links = near_duplicates.candidate_links(storage.written(sets, "sets"), runs, small=50)
+    found = {(min(link), max(link)) for link in links.select("a", "b").collect()}
+    assert sum((2 * i, 2 * i + 1) in found for i in range(n_pairs)) >= 0.998 * n_pairs
+
+
 def test_contained_benchmarks(spark, docs, texts):
     passage = " ".join(texts[11][1].split()[4000:4030])
     items = [(1, passage), (2, prose(99, 30)), (3, None), (4, "too short"), (None, passage)]
