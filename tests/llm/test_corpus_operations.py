@@ -76,15 +76,16 @@ def test_contained_detections_are_dropped():
 def test_near_duplicates(docs, texts):
     rows = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(rows) == len(texts)
-    links = {(r.doc_id, r.class_id, r.n_links) for r in rows}
-    assert {(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0), (5, 5, 0), (6, 6, 0), (7, 7, 1), (8, 7, 1), (9, 9, 1)} <= links
+    links = {(r.doc_id, r.class_id, r.linked_to) for r in rows}
+    assert {(1, 1, 2), (2, 1, 1), (4, 4, None), (5, 5, None), (6, 6, None), (7, 7, 8), (8, 7, 7), (9, 9, 9)} <= links
+    assert [(r.class_id, r.linked_to in (1, 2), r.similarity) for r in rows if r.doc_id == 3] == [(1, True, round(111 / 121, 6))]
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
     assert sorted(i or 0 for i in ids) == [0, 1, 4, 5, 6, 7, 9, 10, 11]
 
 
-def test_pairs_in_large_buckets_are_found(spark):
+def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
     # All sets share a template, but only the two of a pair are 0.8 similar.
     rng = np.random.default_rng(7)
     template, n_pairs = rng.integers(-(2**63), 2**63, 60), 3000
@@ -98,14 +99,37 @@ def test_pairs_in_large_buckets_are_found(spark):
     assert 0.8 <= len(a & b) / len(a | b) < 0.81
     runs = near_duplicates.n_runs(0.8, 0.998)
     values = near_duplicates.signatures(F.col("shingles"), runs)
-    n = near_duplicates.COORDINATES
     sets = spark.createDataFrame(rows, "set_id long, shingles array<long>").select("set_id", values.alias("v"))
-    sets = sets.select("set_id", F.slice("v", 1, n).alias("signature"), F.slice("v", n + 1, 10**6).alias("paths"))
-    links = near_duplicates.candidate_links(storage.written(sets, "sets"), runs, small=50)
+    monkeypatch.setattr(near_duplicates, "few_links", lambda links: links)
+    links = near_duplicates.candidate_links(storage.written(sets.select("set_id", "v.*"), "sets"), runs, small=50)
     found = {(min(link), max(link)) for link in links.select("a", "b").collect()}
     assert sum((2 * i, 2 * i + 1) in found for i in range(n_pairs)) >= 0.998 * n_pairs
 
 
+def test_classes_of_large_groups_against_brute_force(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [prose(300 + g, 60).split() for g in range(3)]
+    rows = []
+    for i in range(160):  # edits of three texts; some drift far enough to break away
+        words = list(base[i % 3])
+        for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(4)}"
+        rows.append((i, " ".join(words)))
+    shingles = {i: {tuple(t.split()[k : k + 5]) for k in range(56)} for i, t in rows}
+    near = {i: {j for j in shingles if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])} for i in shingles}
+    want = {i: i for i in shingles}
+    while (lower := {i: min(want[j] for j in near[i]) for i in want}) != want:
+        want = lower
+    compare = near_duplicates.candidate_links
+    monkeypatch.setattr(near_duplicates, "candidate_links", lambda sets, runs: compare(sets, runs, small=20))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_classes(docs, block=10).collect()
+    assert {r.doc_id: r.class_id for r in got} == want
+    assert len(set(want.values())) > 3
+    assert all(r.linked_to in near[r.doc_id] and r.similarity >= 0.8 for r in got if r.linked_to is not None)
+    assert all((r.linked_to is None) == (near[r.doc_id] == {r.doc_id}) for r in got)
+
+
 def test_contained_benchmarks(spark, docs, texts):
     passage = " ".join(texts[11][1].split()[4000:4030])
     items = [(1, passage), (2, prose(99, 30)), (3, None), (4, "too short"), (None, passage)]
