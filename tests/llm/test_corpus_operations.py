@@ -224,6 +224,38 @@ def test_boilerplate_goes_from_short_pages_and_copies_stay(spark):
     assert all(got[i] == f"{prose(600, 20)}\n{prose(601, 20)}" for i in range(100, 110))
 
 
+def test_near_copies_keep_their_article(spark):
+    article = [prose(700 + n, 20) for n in range(10)]
+    rows = [(i, f"{prose(i, 20)}\n{prose(-i, 20)}\nsubscribe now", "s") for i in range(1, 201)]
+    for n in range(8):
+        rows.append((300 + n, "\n".join([*article[:n], f"edited {n}", *article[n + 1 :], "subscribe now"]), "s"))
+    rows += [(400 + i, f"{prose(900 + i, 9)}\nour site", "tiny") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs).collect()}
+    assert all(got[i] == text.rpartition("\n")[0] for i, text, _ in rows)
+
+
+def test_boilerplate_against_brute_force(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(150):
+        lines = [rng.choice([f"own {i} {k}", f"often {rng.randrange(6)}", f"rare {rng.randrange(60)}"]) for k in range(rng.randint(1, 6))]
+        rows.append((i, "\n".join(lines), rng.choice("aaab") if i < 140 else None))
+    want = {}
+    for site in {s for *_, s in rows}:
+        pages = {tuple(dict.fromkeys(t.split("\n"))) for _, t, s in rows if s == site}
+        on_pages = {x: sum(x in p for p in pages) for p in pages for x in p}
+        weight = {p: 1 / sorted(on_pages[x] for x in p)[(len(p) - 1) // 2] for p in pages}
+        total = sum(weight.values())
+        for line in on_pages:
+            found = round(sum(w for p, w in weight.items() if line in p), 6)
+            want[site, line] = found >= 2 and found > round(max(0.1 * total, min(total / 2, 4)), 6)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(docs, max_ratio=0.1).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if not want[s, x]) for i, t, s in rows}
+    assert any(want.values())
+
+
 def test_token_counts_of_chunks():
     counter = token_counts.ChunkedCounter(f"{TOKENIZERS}/piece_bpe_32k.model", 200, 20)
     for text in (prose(1, 900), "é ü  " + prose(2, 500).replace("e", "é"), "x" * 1500, "a\n b " * 300, " " * 700):
@@ -260,6 +292,42 @@ def test_packing_holds_every_token_once(docs, texts):
     assert all(n <= 2048 and n & (n - 1) == 0 for n in lengths.values())
 
 
+def test_long_white_space_is_packed():
+    from tokenizers import Tokenizer
+
+    file = f"{TOKENIZERS}/byte_bpe_50k.json"
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000):
+        want = Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+        assert packing.token_ids(file, text).tolist() == want
+
+
+def test_windows_hold_the_target_mixture(spark):
+    amounts = {"a": 900, "b": 300, "c": 100, None: 50}
+    rows = [(n, prose(n, 40), s) for n, s in enumerate(s for s, k in amounts.items() for _ in range(k))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    shares = {"a": 2, "b": 1, "c": 1, "nowhere": 0.0}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        packed = packing.pack_documents(docs, f"{TOKENIZERS}/byte_bpe_50k.json", window_tokens=8192, sequence_tokens=1024, shares=shares)
+        pieces = packed.orderBy("sequence_id", "offset").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {p.doc_id for p in pieces} == set(range(len(rows)))
+    longest = max(p.doc_tokens for p in pieces)
+    mixed = [p for p in pieces if p.sequence_id >> 40 == 0]  # nothing was carried over yet
+    last_c = max(i for i, p in enumerate(mixed) if p.source == "c")
+    sent, windows = {}, 0
+    for p in mixed[: last_c - 20]:
+        sent[p.source] = sent.get(p.source, 0) + p.length
+        if sum(sent.values()) >= 8192:
+            total, windows = sum(sent.values()), windows + 1
+            off = {s: sent.get(s, 0) - total * share for s, share in (("a", 0.5), ("b", 0.25), ("c", 0.25))}
+            assert max(map(abs, off.values())) <= 3 * longest, (off, longest, windows)
+            sent = {}
+    assert windows >= 2
+
+
 def test_special_tokens_inside_texts():
     from tokenizers import Tokenizer
 

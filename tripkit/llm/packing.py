@@ -11,6 +11,7 @@ partition.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.storage import written
@@ -27,6 +28,13 @@ from tripkit.llm.storage import written
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(tokenizer_file: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str):
     """The byte-level BPE of a ``tokenizers`` file, run by ``tiktoken``.
@@ -34,9 +42,9 @@ def _encoder(tokenizer_file: str):
     Both give the same ids; this one is several times as fast.
     """
     import tiktoken
-    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers import pre_tokenizers
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = _tokenizer(tokenizer_file)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     # The file writes each byte as a printable character, in a fixed order.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -51,6 +59,21 @@ def _encoder(tokenizer_file: str):
     return tiktoken.Encoding(tokenizer_file, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space in a row that the faster library may fail to split.
+_LONG_SPACE = 100_000
+
+
+def token_ids(tokenizer_file: str, text: str) -> np.ndarray:
+    """The text's ids, special tokens inside it included."""
+    if len(text) >= _LONG_SPACE and max((len(m[0]) for m in re.finditer(r"\s+", text)), default=0) >= _LONG_SPACE:
+        return np.array(_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids, np.uint32)
+    return _encoder(tokenizer_file).encode_to_numpy(text, allowed_special="all")
+
+
+#: What a source gets that the mixture leaves out: it is sent after the others.
+LEAST_SHARE = 1e-6
+
+
 class SourceQueues:
     """Deficit round-robin over one queue of documents per source."""
 
@@ -70,14 +93,13 @@ class SourceQueues:
         sent = 0
         while self.waiting and sent < self.window_tokens:
             busy = [s for s, queue in self.queues.items() if queue]
-            share = {s: self.shares.get(s) or 1e-6 for s in busy}
+            share = {s: self.shares.setdefault(s, LEAST_SHARE) for s in busy}
             # Long documents leave deficits that take several grants to repay.
             owed = min(-self.deficits.get(s, 0.0) / share[s] for s in busy)
             grant = max(self.window_tokens - sent, owed + 1)
             for source in self.shares:
                 self.deficits[source] = self.deficits.get(source, 0.0) + grant * self.shares[source]
             for source in busy:
-                self.deficits.setdefault(source, grant * share[source])
                 queue = self.queues[source]
                 while queue and self.deficits[source] > 0 and sent < self.window_tokens:
                     doc = queue.popleft()
@@ -136,26 +158,39 @@ class Sequences:
         )
 
 
-def mixture(sizes: DataFrame) -> DataFrame:
-    """Per chunk and source: the source's share of all bytes, and the bytes by
-    which it lags behind that share over the chunks before."""
-    by_source = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 1
+def mixture(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per chunk and source: the source's ``share`` of the mixture, and the
+    bytes by which it lags behind its part of the corpus over the chunks before.
+
+    ``targets`` has ``source_key``, ``share`` and ``part``.
+    """
     by_chunk = sizes.groupBy("chunk").agg(F.sum("size").alias("chunk_size"))
     before = Window.partitionBy("source_key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    share = F.col("source_size") / F.lit(float(total))
+    lag = F.coalesce(F.sum(F.col("part") * F.col("chunk_size") - F.col("size")).over(before), F.lit(0.0))
     return (
-        sizes.join(by_source, "source_key")
+        sizes.join(targets, "source_key")
         .join(by_chunk, "chunk")
-        .select(
-            "chunk",
-            "source_key",
-            share.alias("share"),
-            F.coalesce(F.sum(share * F.col("chunk_size") - F.col("size")).over(before), F.lit(0.0)).alias("lag"),
-        )
+        .select("chunk", "source_key", "share", lag.alias("lag"))
     )
 
 
+def target_shares(sizes: DataFrame, shares: dict[str, float] | None) -> tuple[DataFrame, Column]:
+    """``source_key``, ``share`` (of the mixture) and ``part`` (of the corpus)
+    of every source, and how slowly the mixture uses its documents up."""
+    spark = sizes.sparkSession
+    total = float(sizes.agg(F.sum("size")).first()[0] or 1)
+    by_source = sizes.groupBy("source_key").agg((F.sum("size") / total).alias("part"))
+    if shares is None:
+        return by_source.withColumn("share", F.col("part")), F.lit(1.0)
+    asked = spark.createDataFrame([(s, v / sum(shares.values())) for s, v in shares.items()], "source string, share double")
+    asked = asked.select(F.xxhash64("source").alias("source_key"), "share")
+    targets = by_source.join(asked, "source_key", "left").fillna(0.0, ["share"])
+    pace = F.lit(float(1 << 20))  # sources that nobody asked for come last
+    for row in targets.where("share > 0").collect():  # one row for each entry of shares at most
+        pace = F.when(F.col("source_key") == row.source_key, row.part / row.share).otherwise(pace)
+    return targets, pace
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -165,6 +200,7 @@ def pack_documents(
     end_id: int = 1,
     sequence_tokens: int = 2048,
     window_tokens: int = 1 << 17,
+    shares: dict[str, float] | None = None,
 ) -> DataFrame:
     """Pieces of documents and their places in sequences.
 
@@ -174,27 +210,35 @@ def pack_documents(
     has ``doc_id``, ``start`` (the document's ids before it), ``length``,
     ``ids_crc32`` (of its ids as little-endian 32-bit numbers),
     ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and
-    ``source``. The mixture is that of the whole corpus; rows without a source
-    form one of their own. Repeated rows and null ids are packed like any
+    ``source``.
+
+    ``shares`` says which part of the tokens each source should have. All
+    windows of ``window_tokens`` keep to it, but for the length of the
+    documents at their ends, until a source has no more documents; the others
+    go on without it. By default the mixture is that of the whole corpus. Rows
+    without a source form one of their own. Repeated rows and null ids are packed like any
     other; other columns are not read. The number of shuffle partitions
     decides the layout.
     """
     spark = docs.sparkSession
     chunks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    order = F.xxhash64(F.col(id_col), F.col(text_col))
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
     dealt = docs.select(
-        F.pmod(order, F.lit(chunks)).cast("int").alias("chunk"),
+        F.pmod(key, F.lit(chunks)).cast("int").alias("chunk"),
         F.xxhash64(F.col(source_col)).alias("source_key"),
-        order.alias("order"),
+        (key / 2.0**64 + 0.5).alias("order"),
         F.col(id_col).alias("doc_id"),
         F.col(source_col).cast("string").alias("source"),
         text.alias("text"),
     )
     sizes = dealt.groupBy("chunk", "source_key").agg(F.sum(F.octet_length("text") + 1).alias("size"))
     # The mixture travels with the documents: its rows reach a chunk first.
-    rules = mixture(written(sizes, "mixture")).select("chunk", "source_key", "share", "lag")
-    rows = dealt.unionByName(rules, allowMissingColumns=True)
+    sizes = written(sizes, "mixture")
+    targets, pace = target_shares(sizes, shares)
+    rules = mixture(sizes, targets)
+    # Scarce sources of a large share are read faster than plentiful ones.
+    rows = dealt.withColumn("order", F.col("order") * pace).unionByName(rules, allowMissingColumns=True)
     rows = rows.repartitionById(chunks, F.col("chunk")).sortWithinPartitions(
         "chunk", F.col("share").isNull(), "order", "doc_id", "source_key"
     )
@@ -206,7 +250,6 @@ def pack_documents(
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
         queues = SourceQueues(window_tokens)
         sequences, out = None, None
         lags: dict[int, float] = {}
@@ -218,10 +261,10 @@ def pack_documents(
             if sequences is None and chunk:
                 sequences = Sequences(sequence_tokens, chunk[0] << 40)
             first_doc = next((i for i, s in enumerate(shares) if s is None), len(shares))
-            queues.shares.update(zip(keys[:first_doc], shares[:first_doc], strict=True))
+            queues.shares.update({k: max(s, LEAST_SHARE) for k, s in zip(keys[:first_doc], shares[:first_doc], strict=True)})
             lags.update(zip(keys[:first_doc], lag[:first_doc], strict=True))
             for i in range(first_doc, len(texts)):
-                tokens = encoder.encode_to_numpy(texts[i], allowed_special="all")
+                tokens = token_ids(tokenizer_file, texts[i])
                 if lags and len(tokens):
                     # Sizes are in bytes; this text has so many tokens for each.
                     rate = len(tokens) / len(texts[i].encode())
