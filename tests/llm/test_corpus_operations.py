@@ -302,7 +302,7 @@ def test_long_white_space_is_packed():
 
 
 def test_windows_hold_the_target_mixture(spark):
-    amounts = {"a": 900, "b": 300, "c": 100, None: 50}
+    amounts = {"a": 900, "b": 400, "c": 250, None: 50}
     rows = [(n, prose(n, 40), s) for n, s in enumerate(s for s, k in amounts.items() for _ in range(k))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
     shares = {"a": 2, "b": 1, "c": 1, "nowhere": 0.0}
