@@ -101,7 +101,9 @@ def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
     values = near_duplicates.signatures(F.col("shingles"), runs)
     sets = spark.createDataFrame(rows, "set_id long, shingles array<long>").select("set_id", values.alias("v"))
     monkeypatch.setattr(near_duplicates, "few_links", lambda links: links)
-    links = near_duplicates.candidate_links(storage.written(sets.select("set_id", "v.*"), "sets"), runs, small=50)
+    sets = storage.written(sets.select("set_id", "v.*"), "sets")
+    alone = sets.select("set_id", F.col("set_id").alias("cluster"))
+    links = near_duplicates.candidate_links(sets, alone, 0, runs, small=50)
     found = {(min(link), max(link)) for link in links.select("a", "b").collect()}
     assert sum((2 * i, 2 * i + 1) in found for i in range(n_pairs)) >= 0.998 * n_pairs
 
@@ -120,8 +122,8 @@ def test_classes_of_large_groups_against_brute_force(spark, monkeypatch):
     want = {i: i for i in shingles}
     while (lower := {i: min(want[j] for j in near[i]) for i in want}) != want:
         want = lower
-    compare = near_duplicates.candidate_links
-    monkeypatch.setattr(near_duplicates, "candidate_links", lambda sets, runs: compare(sets, runs, small=20))
+    cluster = near_duplicates.candidate_clusters
+    monkeypatch.setattr(near_duplicates, "candidate_clusters", lambda sets, runs: cluster(sets, runs, small=20))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = near_duplicates.near_duplicate_classes(docs, block=10).collect()
     assert {r.doc_id: r.class_id for r in got} == want
