@@ -27,6 +27,7 @@ from tripkit.plans import (
     resubmissions,
     routes,
     streams,
+    timelines,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -34,7 +35,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, data_dir), by name."""
-    modules = (audits, cleaning, resubmissions, profiling, features, reports, routes, modeling, predictions, streams)
+    modules = (
+        audits, cleaning, resubmissions, timelines, profiling, features, reports, routes, modeling, predictions, streams
+    )
     found: dict[str, Job] = {}
     for module in modules:
         for name in module.JOBS:

@@ -15,7 +15,7 @@ one full outer join on ``trip_id``, whatever the number of messages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.schema import TRIP_COLUMNS, TRIP_VALUE_COLUMNS
@@ -66,3 +66,34 @@ def apply_resubmissions(trips: DataFrame, messages: DataFrame) -> DataFrame:
     Cleaning is not applied here; callers clean the result.
     """
     return merge_latest(trips, latest_messages(messages))
+
+
+def trip_history(trips: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every version of every trip, with the period in which it was valid.
+
+    A delivered trip is valid from the start (``known_since`` null); each
+    correction or void ends the version before it. A void is a version too, so
+    that the trip is known to be gone; ``change_kind`` tells them apart.
+    """
+    fields = ["change_kind", *TRIP_VALUE_COLUMNS]
+    versions = (
+        messages.filter(F.col("change_kind").isin(*CHANGE_KINDS))
+        .groupBy("trip_id", F.col("received_at").alias("known_since"))
+        .agg(F.max(F.struct(*fields)).alias("m"))
+        .select("trip_id", "known_since", "m.*")
+        .withColumn("known_until", F.lead("known_since").over(Window.partitionBy("trip_id").orderBy("known_since")))
+    )
+    changed = versions.groupBy("trip_id").agg(F.min("known_since").alias("known_until"))
+    delivered = trips.join(changed, "trip_id", "left").withColumns(
+        {"change_kind": F.lit("delivered"), "known_since": F.lit(None).cast("timestamp_ntz")}
+    )
+    corrected = versions.join(trips.select("trip_id", "source_file"), "trip_id", "left")
+    return delivered.unionByName(corrected).select(*TRIP_COLUMNS, "change_kind", "known_since", "known_until")
+
+
+def known_on(history: DataFrame, day: str) -> DataFrame:
+    """The trips as they stood at the end of ``day`` (like "2025-01-31")."""
+    end = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
+    since, until = F.col("known_since"), F.col("known_until")
+    valid = (since.isNull() | (since < end)) & (until.isNull() | (until >= end))
+    return history.filter(valid & (F.col("change_kind") != "void")).drop("change_kind")
