@@ -91,6 +91,18 @@ def test_resubmission_stream_latest_wins_in_any_order(spark, odd_dir, folders):
     assert_same(got, run_sql(odd_dir, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL), key=["trip_id"])
 
 
+def test_trips_delivered_later_enter_the_resubmission_stream(spark, sf_small, tmp_path):
+    trips = pq.read_table(os.path.join(sf_small, "trip_records.parquet"))
+    messages = pq.read_table(os.path.join(sf_small, "trip_resubmissions.parquet"))
+    (tmp_path / "trip_records.parquet").mkdir()
+    pq.write_table(messages, tmp_path / "trip_resubmissions.parquet")
+    half = trips.num_rows // 2
+    for name, part in (("a", trips.slice(0, half)), ("b", trips.slice(half))):
+        pq.write_table(part, tmp_path / "trip_records.parquet" / f"{name}.parquet")
+        got = streams.stream_trip_resubmissions(spark, str(tmp_path))
+    assert_same(got, run_sql(sf_small, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL), key=["trip_id"])
+
+
 @pytest.mark.parametrize(
     "fn,sql",
     [

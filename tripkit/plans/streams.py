@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tripkit import workspace
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
 from tripkit.plans.routes import VALID_TRIPS_SQL
-from tripkit.plans.tables import raw_trips
 from tripkit.sources.trips import exact_glob, table_path
 from tripkit.streaming import jobs as J
-from tripkit.streaming.io import run_to_completion
+from tripkit.streaming.io import run_to_completion, trip_stream
 
 
 # DuckDB: trips and revenue per calendar hour of pickup, over clean trips.
@@ -70,10 +69,10 @@ def stream_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current clean trips after a stream of correction and void messages."""
+    """Current clean trips after a stream of trips, corrections and voids."""
     source = exact_glob(table_path(data_dir, "trip_resubmissions"))
     output, checkpoint = _folders(spark, "stream_resubmissions", source)
-    trips = raw_trips(spark, data_dir)
+    trips = trip_stream(spark, exact_glob(table_path(data_dir, "trip_records")))
     run_to_completion(J.start_resubmission_stream(spark, source, trips, output, checkpoint))
     return J.read_current_trips(spark, output)
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripkit.operators.cleaning import clean_trips, filter_valid_locations
-from tripkit.operators.resubmissions import latest_messages
+from tripkit.operators.resubmissions import CHANGE_KINDS
 from tripkit.operators.routes import zone_activity_all
 from tripkit.schema import PICKUP, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_VALUE_COLUMNS
 from tripkit.streaming.io import (
@@ -190,7 +190,8 @@ def _with_part(df: DataFrame, parts: int) -> DataFrame:
 
 
 def merge_messages(output: str, parts: int):
-    """A ``foreachBatch`` function that merges messages into the trip table.
+    """A ``foreachBatch`` function that merges messages and newly delivered
+    trips, which have no ``change_kind``, into the trip table.
 
     Only the parts that hold a trip of the batch are read and written anew. A
     row keeps the time of the message it shows, and of two messages the later
@@ -204,10 +205,10 @@ def merge_messages(output: str, parts: int):
         if not touched:
             return
         table = read_parts(spark, output, MERGED_SCHEMA, touched)
-        shown = F.struct(*_MESSAGE_FIELDS)
-        message = F.struct(*[F.col(f"m_{c}").alias(c) for c in _MESSAGE_FIELDS])
-        merged = table.join(latest_messages(batch), "trip_id", "full_outer").select(
-            "trip_id", "source_file", F.greatest(shown, message).alias("row")
+        arrived = batch.filter(F.col("change_kind").isNull() | F.col("change_kind").isin(*CHANGE_KINDS))
+        rows = table.unionByName(arrived.select(*MERGED_SCHEMA.fieldNames()))
+        merged = rows.groupBy("trip_id").agg(
+            F.max("source_file").alias("source_file"), F.max(F.struct(*_MESSAGE_FIELDS)).alias("row")
         )
         merged = merged.select("trip_id", "source_file", "row.*").select(*MERGED_SCHEMA.fieldNames())
         replace_parts(_with_part(merged, parts), output, epoch_id)
@@ -229,16 +230,21 @@ def start_resubmission_stream(
 ) -> StreamingQuery:
     """Merge correction and void messages into a trip table as they arrive.
 
-    The first start copies ``trips`` to ``output``, split into ``parts`` by a
-    hash of the trip; later starts go on with that table. More parts mean less
+    ``trips`` is a stream too, so that trips delivered later enter the table,
+    or a fixed table, which the first start copies. ``output`` is split into
+    ``parts`` by a hash of the trip; later starts go on with that table. More parts mean less
     to rewrite for a batch of few messages. Keep the number once chosen.
     """
-    if not newest_parts(spark, output):
-        delivered = trips.withColumns(
-            {"received_at": F.lit(None).cast("timestamp_ntz"), "change_kind": F.lit(None).cast("string")}
-        )
-        replace_parts(_with_part(delivered, parts), output, -1)
+    delivered = trips.withColumns(
+        {"received_at": F.lit(None).cast("timestamp_ntz"), "change_kind": F.lit(None).cast("string")}
+    )
     messages = message_stream(spark, source, max_files_per_trigger, max_file_age)
+    # A message without a kind means nothing; here it would look like a trip.
+    messages = messages.filter("change_kind IS NOT NULL").drop("note").withColumn("source_file", F.lit(None).cast("string"))
+    if trips.isStreaming:
+        messages = messages.unionByName(delivered)
+    elif not newest_parts(spark, output):
+        replace_parts(_with_part(delivered, parts), output, -1)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_messages(output, parts))
     return _trigger(writer, available_now, interval).start()
 
