@@ -67,6 +67,16 @@ def test_license_notices(spark):
     assert "gpl-3.0" in got[5].labels and got[5].score == 1.0
 
 
+def test_short_forms_of_licences(spark):
+    forms = {
+        "GPLv3": "gpl-3.0", "GNU GPL version 3": "gpl-3.0", "Apache-2.0": "apache-2.0", "MIT-licensed": "mit",
+        "the FreeBSD License": "bsd-2-clause", "GNU GPL": "gpl", "LGPL 2.1": "lgpl-2.1", "submit licensed work": "",
+    }
+    docs = spark.createDataFrame([(f"code, {form}, 2020",) for form in forms], "text string").withColumn("doc_id", F.col("text"))
+    got = {r.doc_id[6:-6]: r.labels for r in licenses.scan_licenses(docs).collect()}
+    assert got == forms
+
+
 def test_contained_detections_are_dropped():
     # priority, start, end, rule
     found = [(2, 0, 10, 0), (3, 2, 5, 1), (1, 4, 8, 2), (3, 8, 12, 3), (2, 0, 10, 0)]
@@ -145,10 +155,12 @@ def test_contained_benchmarks(spark, docs, texts):
 def test_web_archives_round_trip(spark, tmp_path):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     rows = [(3, "http://b.org/", html), (2, "http://a.org/x", html), (4, None, None), (None, "http://c.org", html)]
+    rows += [(-5, "http://d.org/", "<p>"), (-1, "http://d.org/1", "<p>")]
     path = str(tmp_path / "archives")
     web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     got = {r.page_id: r for r in web_archive.index_archives(spark, path).collect()}
-    assert len(got) == 4
+    assert len(got) == 6
+    assert [(got[i].record_type, got[i].refers_to) for i in (-5, -1)] == [("response", None), ("revisit", -5)]
     assert (got[2].record_type, got[2].refers_to, got[2].payload_bytes) == ("response", None, len(html.encode()))
     assert [(got[i].record_type, got[i].refers_to) for i in (3, None)] == [("revisit", 2)] * 2
     assert got[3].payload_digest == got[2].payload_digest

@@ -30,7 +30,7 @@ LICENSES = [
     ("gfdl-1.2", "gfdl 1 2", "documentation", r"gnu free documentation licen[sc]e (?:version |v)1 2"),
     ("gfdl-1.3", "gfdl 1 3", "documentation", r"gnu free documentation licen[sc]e(?: (?:version |v)1 3)?"),
     ("bsd-1-clause", "bsd 1 clause", "bsd", r"(?:1|one) clause bsd licen[sc]e|bsd (?:1|one) clause"),
-    ("bsd-2-clause", "bsd 2 clause", "bsd", r"(?:2|two) clause bsd licen[sc]e|bsd (?:2|two) clause|simplified bsd licen[sc]e|freebsd licen[sc]e"),
+    ("bsd-2-clause", "bsd 2 clause", "bsd", r"(?:2|two) clause bsd licen[sc]e|bsd (?:2|two) clause|simplified bsd licen[sc]e"),
     ("bsd-3-clause", "bsd 3 clause", "bsd", r"(?:3|three) clause bsd licen[sc]e|bsd (?:3|three) clause|(?:new|modified|revised) bsd licen[sc]e"),
     ("bsd-4-clause", "bsd 4 clause", "bsd", r"(?:4|four) clause bsd licen[sc]e|bsd (?:4|four) clause|original bsd licen[sc]e"),
     ("0bsd", "0bsd", "bsd", r"(?:zero|0) clause bsd(?: licen[sc]e)?"),
@@ -101,6 +101,28 @@ LICENSES = [
     ("cc-by-nc-nd", "", "creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?(?: [1-4] [05])?"),
 ]
 
+#: Label, a word that must occur, pattern: short and adjective forms.
+SHORT_FORMS = [
+    ("mit", "mit", r"mit licen[sc]ed"),
+    ("apache-2.0", "apache", r"apache (?:version |v)?2(?: 0)?(?: licen[sc]ed)?"),
+    ("apache-2.0", "asl", r"asl 2 0"),
+    ("bsd-2-clause", "freebsd", r"freebsd licen[sc]ed?"),
+    ("bsd", "bsd", r"bsd licen[sc]ed"),
+    ("gpl-2.0", "gplv2", r"gplv2"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl (?:version |v)?2(?: 0)?"),
+    ("gpl-3.0", "gplv3", r"gplv3"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl (?:version |v)?3(?: 0)?"),
+    ("gpl", "gpl", r"gnu gpl|gpl licen[sc]ed?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl (?:version |v)?2 1"),
+    ("lgpl-3.0", "lgplv3", r"lgplv3"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl (?:version |v)?3(?: 0)?"),
+    ("lgpl", "lgpl", r"gnu lgpl|lgpl licen[sc]ed?"),
+    ("agpl-3.0", "agplv3", r"agplv3"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?: (?:version |v)?3(?: 0)?| licen[sc]ed?)"),
+    ("mpl-2.0", "mpl", r"mpl (?:version |v)?2 0"),
+    ("epl-2.0", "epl", r"epl (?:version |v)?2 0"),
+]
+
 #: Label, a word that must occur, pattern: links to licence texts.
 LINKS = [
     ("mit", "opensource", r"opensource org licen[sc]es? mit"),
@@ -174,6 +196,7 @@ def signature_rules() -> list[Rule]:
             tags.append(Rule(label, 1, 1.0, ("spdx",), f"spdx licen[sc]e identifier {tag}(?: only| or later)?"))
         grants.append(Rule(label, 2, 0.95, (word, "under"), GRANT.replace("NAME", name)))
         names.append(Rule(label, 4, 0.7, (word,), name))
+    names += [Rule(label, 4, 0.7, (word,), pattern) for label, word, pattern in SHORT_FORMS]
     links = [Rule(label, 3, 0.9, (word,), pattern) for label, word, pattern in LINKS]
     sentences = [Rule(label, 3, 0.9, (word,), pattern) for label, word, pattern in SENTENCES]
     return tags + grants + links + sentences + names

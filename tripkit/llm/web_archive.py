@@ -123,6 +123,10 @@ def read_records(archive: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, st
         offset += size + len(line) + len(block) + 4
 
 
+#: Stands for a missing page id while captures are sorted: the smallest long.
+NO_PAGE = -(2**63)
+
+
 def url_key(url: str) -> str:
     """Sort key that keeps a domain's pages together: ``com,example)/path``."""
     host, slash, rest = url.partition("://")[2].partition("/")
@@ -137,7 +141,7 @@ def _capture(offset: int, headers: dict[str, str], block: bytes) -> tuple:
     if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         raise ValueError(f"damaged payload in record {headers['warc-record-id']}")
     page, first = (
-        int(uri[len("<urn:page:") : -1] or -1) if uri else -1
+        int(uri[len("<urn:page:") : -1] or NO_PAGE) if uri else NO_PAGE
         for uri in (headers["warc-record-id"], headers.get("warc-refers-to"))
     )
     key = url_key(headers["warc-target-uri"])
@@ -219,7 +223,7 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
     runs = archives.mapInArrow(_sorted_runs, CAPTURE)
     ranges = runs.repartitionByRange("url_key", "captured_at", "page", "record_offset", "archive")
     merged = ranges.sortWithinPartitions("archive", "position").mapInArrow(_merged, CAPTURE)
-    page, first = (F.when(F.col(c) >= 0, F.col(c)) for c in ("page", "first_page"))
+    page, first = (F.nullif(F.col(c), F.lit(NO_PAGE)) for c in ("page", "first_page"))
     return merged.select(
         page.alias("page_id"),
         "payload_bytes",
