@@ -28,6 +28,7 @@ from tripkit.plans import (
     routes,
     streams,
     timelines,
+    zones,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -36,7 +37,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, data_dir), by name."""
     modules = (
-        audits, cleaning, resubmissions, timelines, profiling, features, reports, routes, modeling, predictions, streams
+        audits, cleaning, resubmissions, timelines, zones, profiling, features, reports, routes, modeling, predictions, streams
     )
     found: dict[str, Job] = {}
     for module in modules:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions import features as X
-from tripkit.schema import DO, DROPOFF, PICKUP, PU
+from tripkit.schema import DO, DROPOFF, PICKUP, PU, TRIP_COLUMNS
 
 #: Zones that stand for an unknown place.
 UNKNOWN_ZONES = (264, 265)
@@ -70,29 +70,53 @@ def trips_under_way(valid: DataFrame) -> DataFrame:
     )
 
 
-def demand_bursts(valid: DataFrame, gap: str = "5 minutes") -> DataFrame:
-    """Runs of pickups in a zone in which each follows the one before within
-    ``gap``, with their first and last pickup and their trips."""
-    moments = valid.groupBy(PU, F.to_date(PICKUP).alias("day"), PICKUP).agg(F.count("*").alias("trips"))
-    in_day = Window.partitionBy(PU, "day").orderBy(PICKUP)
-    by_day = Window.partitionBy(PU).orderBy("day")
-    last = moments.groupBy(PU, "day").agg(F.max(PICKUP).alias("last"))
-    last = last.select(PU, "day", F.lag("last").over(by_day).alias("day_before"))
+def pickup_runs(trips: DataFrame, keys: list[str], gap: str = "5 minutes") -> DataFrame:
+    """Runs of pickups with equal ``keys`` in which each follows the one before
+    within ``gap``, with their first and last pickup and their trips."""
+    moments = trips.groupBy(*keys, F.to_date(PICKUP).alias("day"), PICKUP).agg(F.count("*").alias("trips"))
+    in_day = Window.partitionBy(*keys, "day").orderBy(PICKUP)
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    last = moments.groupBy(*keys, "day").agg(F.max(PICKUP).alias("last"))
+    last = last.select(*keys, "day", F.lag("last").over(by_day).alias("day_before"))
     before = F.coalesce(F.lag(PICKUP).over(in_day), "day_before")
     starts = before.isNull() | (F.col(PICKUP) > before + F.expr(f"INTERVAL {gap}"))
-    marked = moments.join(last, [PU, "day"]).withColumn("start", F.when(starts, F.col(PICKUP)))
+    marked = moments.join(last, [*keys, "day"]).withColumn("start", F.when(starts, F.col(PICKUP)))
 
-    # A burst that runs past midnight began on the last day with a start.
-    open_burst = F.last("start", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    carried = marked.groupBy(PU, "day").agg(F.max("start").alias("start")).select(PU, "day", open_burst.alias("open_burst"))
+    # A run that goes on past midnight began on the last day with a start.
+    open_run = F.last("start", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    carried = marked.groupBy(*keys, "day").agg(F.max("start").alias("start")).select(*keys, "day", open_run.alias("open_run"))
     return (
         marked.withColumn("start", F.last("start", ignorenulls=True).over(in_day))
-        .join(carried, [PU, "day"])
-        .groupBy(PU, F.coalesce("start", "open_burst").alias("first_pickup"))
+        .join(carried, [*keys, "day"])
+        .groupBy(*keys, F.coalesce("start", "open_run").alias("first_pickup"))
         .agg(F.max(PICKUP).alias("last_pickup"), F.sum("trips").alias("trip_count"))
     )
 
 
+def demand_bursts(valid: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Runs of pickups in a zone in which each follows the one before within
+    ``gap``, with their first and last pickup and their trips."""
+    return pickup_runs(valid, [PU], gap)
+
+
+def shareable_solo_rides(valid: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Per route between known zones, the rides with one passenger and how many
+    pairs of them could have shared a taxi, picked up within ``gap``.
+
+    Re-sent copies of a trip are one ride. Two rides that can share lie in one
+    run of pickups, and neighbours in a run always can, so a run of n rides
+    gives n // 2 pairs.
+    """
+    known = ~F.col(PU).isin(*UNKNOWN_ZONES) & ~F.col(DO).isin(*UNKNOWN_ZONES)
+    rides = valid.where(known & (F.col("passenger_count") == 1))
+    rides = rides.dropDuplicates([c for c in TRIP_COLUMNS if c != "trip_id"])
+    return (
+        pickup_runs(rides, [PU, DO], gap)
+        .groupBy(F.col(PU).alias("Pickup_Zone"), F.col(DO).alias("Dropoff_Zone"))
+        .agg(F.sum("trip_count").alias("solo_rides"), F.sum(F.expr("trip_count div 2")).alias("shared_pairs"))
+    )
+
+
 def revenue_cube(clean: DataFrame) -> DataFrame:
     """Trips and revenue per pickup month, vendor and payment type, with every
     subtotal. Columns that a subtotal sums over are null.

@@ -38,6 +38,26 @@ SELECT coalesce(p.LocationID, d.LocationID) AS LocationID,
 FROM p FULL OUTER JOIN d ON p.LocationID = d.LocationID
 """
 
+# DuckDB: every zone and hour of the year, against the mean of the same hour in
+# the eight weeks before.
+DEMAND_ALERTS_SQL = f"""
+WITH counts AS (
+  SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS window_start, count(*) AS n
+  FROM ({VALID_TRIPS_SQL}) v WHERE year(tpep_pickup_datetime) = 2024 GROUP BY ALL),
+hours AS (
+  SELECT PULocationID, window_start
+  FROM (SELECT DISTINCT PULocationID FROM counts),
+    generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-31 23:00:00', INTERVAL 1 HOUR) g(window_start)),
+filled AS (
+  SELECT PULocationID, window_start, coalesce(n, 0) AS trip_count
+  FROM hours LEFT JOIN counts USING (PULocationID, window_start)),
+judged AS (
+  SELECT *, ({" + ".join(f"lag(trip_count, {168 * w}) OVER zone" for w in range(1, 9))}) / 8 AS usual_count
+  FROM filled WINDOW zone AS (PARTITION BY PULocationID ORDER BY window_start))
+SELECT *, CASE WHEN trip_count > usual_count THEN 'high' ELSE 'low' END AS alert
+FROM judged WHERE abs(trip_count - usual_count) > 3 * sqrt(usual_count + 1)
+"""
+
 
 def _folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     folder = workspace.job_dir(spark, job, source)
@@ -68,6 +88,14 @@ def stream_zone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.read_zone_activity(spark, output)
 
 
+def stream_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones and hours of 2024 with unusual demand, over a stream of trip files."""
+    source = exact_glob(table_path(data_dir, "trip_records"))
+    output, checkpoint = _folders(spark, "stream_demand_alerts", source)
+    run_to_completion(J.start_demand_alert_stream(spark, source, output, checkpoint))
+    return J.read_demand_alerts(spark, output, "2024-01-01", "2025-01-01")
+
+
 def stream_trip_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current clean trips after a stream of trips, corrections and voids."""
     source = exact_glob(table_path(data_dir, "trip_resubmissions"))
@@ -82,5 +110,6 @@ JOBS: tuple[str, ...] = (
     "stream_clean_trip_records",
     "stream_hourly_demand",
     "stream_zone_activity",
+    "stream_demand_alerts",
     "stream_trip_resubmissions",
 )

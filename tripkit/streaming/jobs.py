@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tripkit.operators.cleaning import clean_trips, filter_valid_locations
+from tripkit.operators.demand import demand_alerts, hourly_pickups
 from tripkit.operators.resubmissions import CHANGE_KINDS
 from tripkit.operators.routes import zone_activity_all
 from tripkit.schema import PICKUP, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_VALUE_COLUMNS
@@ -173,6 +174,40 @@ def read_zone_activity(spark: SparkSession, output: str) -> DataFrame:
     return counts.withColumn("total_activity", F.col("pickup_count") + F.col("dropoff_count"))
 
 
+HOURLY_PICKUPS_SCHEMA = T.StructType(
+    [
+        T.StructField("PULocationID", T.IntegerType()),
+        T.StructField("window_start", T.TimestampNTZType()),
+        T.StructField("trip_count", T.LongType()),
+    ]
+)
+
+
+def start_demand_alert_stream(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_file_age: str | None = None,
+) -> StreamingQuery:
+    """Keep pickups per zone and hour current as trip files arrive.
+
+    Alerts are judged from them by :func:`read_demand_alerts`: a late trip can
+    change those of its own hour and of the eight weeks after it.
+    """
+    trips = trip_stream(spark, source, max_files_per_trigger, max_file_age)
+    agg = hourly_pickups(filter_valid_locations(clean_trips(trips)))
+    return _start_snapshot_stream(agg, output, checkpoint, available_now, interval)
+
+
+def read_demand_alerts(spark: SparkSession, output: str, first: str, end: str) -> DataFrame:
+    """Zones and hours with unusual demand, as far as trips have arrived."""
+    return demand_alerts(read_parts(spark, output, HOURLY_PICKUPS_SCHEMA), first, end)
+
+
 # ------------------------------------------------------------ resubmissions
 
 # What a message sets. Both are NULL for a trip as it was delivered.
@@ -261,9 +296,11 @@ __all__ = [
     "merge_messages",
     "read_clean_output",
     "read_current_trips",
+    "read_demand_alerts",
     "read_hourly_demand",
     "read_zone_activity",
     "start_clean_stream",
+    "start_demand_alert_stream",
     "start_hourly_demand_stream",
     "start_resubmission_stream",
     "start_zone_activity_stream",

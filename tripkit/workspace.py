@@ -60,6 +60,17 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, name: str):
+    """``df`` written once to the shared folder and read back.
+
+    For loops: a checkpointed plan keeps what Spark derived about its columns,
+    which can double with every pass; a table starts afresh.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/tripkit/{job}-{uuid.uuid4().hex[:12]}"
@@ -76,4 +87,4 @@ def join(*parts: str) -> str:
     return head.rstrip("/") + "".join("/" + p.strip("/") for p in rest) if rest else head
 
 
-__all__ = ["job_dir", "join", "run_dir", "shared_dir"]
+__all__ = ["job_dir", "join", "run_dir", "shared_dir", "stored"]
