@@ -16,6 +16,7 @@ CASES = [
     (audits.tip_generosity_by_time, audits.TIP_GENEROSITY_BY_TIME_SQL, ["day_of_week", "hour"]),
     (audits.zone_taxi_balance, audits.ZONE_TAXI_BALANCE_SQL, ["LocationID", "hour"]),
     (audits.unusual_demand_days, audits.UNUSUAL_DEMAND_DAYS_SQL, ["trip_date"]),
+    (audits.feature_drift_by_file, audits.FEATURE_DRIFT_BY_FILE_SQL, ["source_file", "column_name"]),
 ]
 
 
@@ -63,3 +64,14 @@ def test_demand_forecast_learns_from_training_trips_only(spark):
     assert {r.PULocationID for r in found} == {1} and len(found) == 48
     assert sum(r.actual_count for r in found) == 2
     assert max(found, key=lambda r: r.predicted_count).window_start.hour == 8
+
+
+def test_drift_by_hand(spark):
+    nan = float("nan")
+    rows = [("a", 2.0, 0.0), ("a", 3.0, None), ("b", 1.0, -0.0), ("b", 2.0, nan), ("c", 9.0, None)]
+    trips = spark.createDataFrame(rows, "source_file string, fare double, tolls double")
+    found = {(r[0], r[1]): tuple(r[2:]) for r in A.feature_drift_by_file(trips, ("fare", "tolls")).collect()}
+    assert found == {
+        ("b", "fare"): (2, 2, 0.5), ("b", "tolls"): (1, 1, 0.0), ("c", "fare"): (1, 4, 1.0), ("c", "tolls"): (0, 2, None),
+    }
+    assert A.feature_drift_by_file(trips.limit(0), ("fare",)).count() == 0

@@ -1,9 +1,12 @@
 import math
+from collections import Counter
 
 import pytest
 from tests.duckdb_check import assert_same, run_sql
+from tripkit.operators.sampling import fare_distance_sample
 from tripkit.plans import features
 from tripkit.plans.cleaning import CLEAN_TRIPS_SQL
+from tripkit.plans.tables import clean_trip_table
 
 CASES = [
     (features.trip_calendar_features, features.TRIP_CALENDAR_FEATURES_SQL),
@@ -42,6 +45,16 @@ def test_fare_distance_sample_within_bounds(spark, sf_mid):
     assert all(0 < r.trip_distance < 50 and 0 < r.fare_amount < 300 for r in rows)
 
 
+def test_fare_distance_sample_takes_pairs_of_the_trips(spark, sf_mid):
+    clean = clean_trip_table(spark, sf_mid)
+    eligible = clean.where("trip_distance > 0 AND trip_distance < 50 AND fare_amount > 0 AND fare_amount < 300")
+    pairs = Counter(map(tuple, eligible.select("trip_distance", "fare_amount").collect()))
+    sample = Counter(map(tuple, fare_distance_sample(clean, fraction=0.2).collect()))
+    n = pairs.total()
+    assert abs(sample.total() - 0.2 * n) <= 4 * math.sqrt(0.16 * n) < 0.05 * n
+    assert sample <= pairs
+
+
 def test_sample_rows_keeps_probability(spark):
     df = spark.range(200000).withColumnRenamed("id", "trip_id")
     from tripkit.operators.sampling import sample_rows

@@ -72,20 +72,6 @@ def trip_duration(df: DataFrame, name: str = "trip_duration_minutes") -> DataFra
     return df.withColumn(name, duration_minutes_col())
 
 
-def normalize_timestamps(df: DataFrame) -> DataFrame:
-    """Add ``pickup_datetime`` and ``dropoff_datetime`` as wall-clock timestamps.
-
-    Raw feeds sometimes deliver the times as strings; casting to
-    ``timestamp_ntz`` parses them without attaching a zone.
-    """
-    return df.withColumns(
-        {
-            "pickup_datetime": F.col(PICKUP).cast("timestamp_ntz"),
-            "dropoff_datetime": F.col(DROPOFF).cast("timestamp_ntz"),
-        }
-    )
-
-
 def day_name_col(ts: str = PICKUP) -> Column:
     """English three-letter weekday, 'Mon' to 'Sun'."""
     return F.date_format(F.col(ts), "E")

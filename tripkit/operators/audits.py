@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions import features as X
@@ -152,3 +152,43 @@ def forecast_zone_demand(valid: DataFrame, train_from: str, test_from: str, test
         .join(counts, [PU, "window_start"], "left")
         .select(PU, "window_start", "predicted_count", F.coalesce("n", F.lit(0)).cast("long").alias("actual_count"))
     )
+
+
+#: Columns whose distribution the tip models depend on.
+DRIFT_COLUMNS = ("trip_distance", "fare_amount", "tolls_amount", "Airport_fee", "passenger_count", "tip_amount")
+
+
+def feature_drift_by_file(clean: DataFrame, columns: tuple[str, ...] = DRIFT_COLUMNS) -> DataFrame:
+    """How far each source file's values moved away from all earlier files'.
+
+    ``drift`` is the largest difference between the two cumulative shares, from
+    0 for equal distributions to 1 for values that don't overlap. Null and NaN
+    are no values; without values on either side it is null. Files come in the
+    order of their names. Equal values are counted before anything is compared,
+    so the work after that depends on distinct values, not on trips.
+    """
+    files = sorted(row[0] for row in clean.select("source_file").distinct().collect())
+    values = [
+        F.struct(F.lit(c).alias("column_name"), F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("value"))
+        for c in columns
+    ]
+    counts = (
+        clean.select("source_file", F.inline(F.array(*values)))
+        .groupBy("source_file", "column_name", "value")
+        .agg(F.count("value").alias("n"))
+    )
+    later = F.array(*map(F.lit, files[1:])).cast("array<string>")
+    own = F.col("source_file") == F.col("file")
+    sides = (
+        counts.select("*", F.explode(F.filter(later, lambda file: file >= F.col("source_file"))).alias("file"))
+        .groupBy("file", "column_name", "value")
+        .agg(F.sum(F.when(own, F.col("n")).otherwise(0)).alias("here"), F.sum(F.when(own, 0).otherwise(F.col("n"))).alias("before"))
+    )
+    whole = Window.partitionBy("file", "column_name")
+    so_far = whole.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here, before = (F.try_divide(F.sum(side).over(so_far), F.sum(side).over(whole)) for side in ("here", "before"))
+    return (
+        sides.withColumn("gap", F.abs(here - before))
+        .groupBy(F.col("file").alias("source_file"), "column_name")
+        .agg(F.sum("here").alias("file_count"), F.sum("before").alias("earlier_count"), F.max("gap").alias("drift"))
+    )

@@ -57,6 +57,25 @@ SELECT trip_date, day_of_week, trip_count, low AS lower_fence, high AS upper_fen
 FROM days JOIN fences USING (day_of_week)
 """
 
+# Each file's rows beside those of all files before it, in the order of values.
+FEATURE_DRIFT_BY_FILE_SQL = f"""
+WITH clean AS ({CLEAN_TRIPS_SQL}),
+long AS (
+  {" UNION ALL ".join(f"SELECT source_file, '{c}' AS column_name, nullif({c}::DOUBLE::VARCHAR, 'nan')::DOUBLE AS x FROM clean" for c in A.DRIFT_COLUMNS)}),
+files AS (SELECT DISTINCT source_file AS file FROM clean),
+sides AS (
+  SELECT file, column_name, x, source_file = file AS own FROM long JOIN files ON source_file <= file
+  WHERE file > (SELECT min(file) FROM files)),
+shares AS (
+  SELECT *, abs(
+    count(x) FILTER (WHERE own) OVER so_far / nullif(count(x) FILTER (WHERE own) OVER whole, 0)
+    - count(x) FILTER (WHERE NOT own) OVER so_far / nullif(count(x) FILTER (WHERE NOT own) OVER whole, 0)) AS gap
+  FROM sides WINDOW whole AS (PARTITION BY file, column_name), so_far AS (PARTITION BY file, column_name ORDER BY x))
+SELECT file AS source_file, column_name, count(x) FILTER (WHERE own) AS file_count,
+  count(x) FILTER (WHERE NOT own) AS earlier_count, max(gap) AS drift
+FROM shares GROUP BY ALL
+"""
+
 
 def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of clean trips that were delivered more than once."""
@@ -88,6 +107,11 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.forecast_zone_demand(valid_trip_table(spark, data_dir), "2024-01-01", "2024-12-01", "2025-01-01")
 
 
+def feature_drift_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly file's trip features moved away from the months before."""
+    return A.feature_drift_by_file(clean_trip_table(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data_dir).
 JOBS: tuple[str, ...] = (
     "duplicate_trip_groups",
@@ -96,4 +120,5 @@ JOBS: tuple[str, ...] = (
     "zone_taxi_balance",
     "unusual_demand_days",
     "forecast_zone_demand",
+    "feature_drift_by_file",
 )

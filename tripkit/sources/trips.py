@@ -157,8 +157,3 @@ def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
         df.write.parquet(path)
         paths[name] = path
     return paths
-
-
-def trip_columns(df: DataFrame) -> DataFrame:
-    """Keep the trip columns in their delivery order."""
-    return df.select(*TRIP_COLUMNS)
