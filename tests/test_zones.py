@@ -1,5 +1,6 @@
 """Detours, communities, demand shifts, alerts and fare summaries, against SQL or brute force."""
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter
@@ -153,6 +154,21 @@ def test_demand_shifts_follow_the_daily_counts(spark, data_dir):
         )
 
 
+def test_alerts_at_their_bounds(spark):
+    start = dt.datetime(2024, 1, 1, 5)
+
+    def zone(number, usual, last):
+        return [(number, start + dt.timedelta(weeks=w), usual) for w in range(8)] + [
+            (number, start + dt.timedelta(weeks=8), last)
+        ] * (last > 0)
+
+    rows = zone(1, 8, 17) + zone(2, 8, 18) + zone(3, 10, 0) + zone(4, 9, 0)
+    hourly = spark.createDataFrame(rows, "PULocationID int, window_start timestamp_ntz, trip_count long")
+    found = D.demand_alerts(hourly, "2024-01-01", "2024-02-27").collect()
+    eighth = start + dt.timedelta(weeks=8)
+    assert sorted(map(tuple, found)) == [(2, eighth, 18, 8.0, "high"), (3, eighth, 0, 10.0, "low")]
+
+
 def test_fare_summaries_answer_every_span(spark, data_dir):
     sql = f"""
       SELECT month(tpep_pickup_datetime), fare_amount, PULocationID, DOLocationID FROM ({VALID_TRIPS_SQL})
