@@ -1,6 +1,7 @@
 """The corpus operations against brute force and exact round trips, on small
 made-up rows with nulls, empty texts, repeated rows and clashing columns."""
 
+import gzip
 import os
 import random
 import re
@@ -167,6 +168,31 @@ def test_web_archives_round_trip(spark, tmp_path):
     assert (got[4].payload_bytes, got[4].payload_digest) == (0, "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ")
 
 
+def test_archives_against_brute_force(spark, tmp_path):
+    """Captures of several archives in several key ranges; each is read by its offset."""
+    rng = random.Random(8)
+    bodies = ["", "\r\n\r\n", *(prose(i, 9000 if i % 9 == 0 else 20) for i in range(30))]
+    pages = [(i, f"http://{rng.choice('abc')}.org/{rng.randint(0, 3)}", rng.choice(bodies)) for i in range(200)]
+    path = str(tmp_path / "archives")
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
+    web_archive.write_archives(rows, path, records_per_file=30)
+    got = web_archive.index_archives(spark, path, range_size=40).collect()
+    assert [r.page_id for r in got] == [i for i, url, _ in sorted(pages, key=lambda p: (web_archive.url_key(p[1]), p[0]))]
+    assert len({r.archive for r in got}) >= 7
+    first = {}
+    for i, _, html in pages:
+        first.setdefault(html, i)
+    for r in got:
+        _, url, html = pages[r.page_id]
+        assert r.refers_to == (None if first[html] == r.page_id else first[html])
+        with open(f"{path}/{r.archive}", "rb") as archive:
+            headers, block = web_archive.read_record(archive, r.record_offset)
+        assert (headers["warc-target-uri"], headers["warc-type"]) == (url, r.record_type)
+        assert block.partition(b"\r\n\r\n")[2].decode() == (html if r.record_type == "response" else "")
+    with gzip.open(f"{path}/{got[0].archive}") as archive:  # other readers see one plain archive
+        assert archive.read().count(b"WARC/1.1\r\n") == sum(r.archive == got[0].archive for r in got)
+
+
 def test_merging_runs():
     rng = random.Random(3)
     for k in range(7):

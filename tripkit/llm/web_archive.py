@@ -1,9 +1,10 @@
 """Write pages as web archives (WARC) and index their captures.
 
-Spark's text writer stores the records, so a lost task leaves no broken
-archive. Reading back, each archive gives a locally sorted run of captures; a
-tournament tree merges the runs of every key range into capture histories that
-are ordered over the whole index.
+Each record is compressed on its own, so it can be read by its offset. Spark's
+text writer stores the records, so a lost task leaves no broken archive. Reading
+back, each archive gives a locally sorted run of captures; a tournament tree
+merges the runs of every key range into capture histories that are ordered over
+the whole index.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ import base64
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+import math
+import zlib
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ from tripkit.llm.storage import written
 from tripkit.workspace import run_dir
 
 EOL = "\r\n"
+#: The empty lines that end a record, compressed: they separate the records.
+END_OF_RECORD = gzip.compress((EOL + EOL).encode(), mtime=0)
 _HTTP = f"HTTP/1.1 200 OK{EOL}Content-Type: text/html; charset=utf-8{EOL}Content-Length: "
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -54,7 +60,8 @@ def write_archives(
     min_revisit_bytes: int = 0,
     records_per_file: int = 10_000,
 ) -> None:
-    """Write one record per row of ``pages`` as gzipped WARC files in ``path``.
+    """Write one record per row of ``pages`` as WARC files in ``path``. The files
+    hold gzip data, whatever their names end in, with a member for each record.
 
     Of records with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest id is a response and holds the payload; the others
@@ -101,26 +108,56 @@ def write_archives(
     (
         records.withColumn("block", block)
         .select(record.alias("value"))
-        .write.option("lineSep", EOL + EOL)
-        .option("compression", "gzip")
+        .mapInArrow(_compressed, "value binary")
+        .select(F.col("value").cast("string"))  # keeps the bytes
+        .write.option("lineSep", END_OF_RECORD.decode("latin-1"))
+        .option("encoding", "ISO-8859-1")  # of the separator
         .option("maxRecordsPerFile", records_per_file)
         .text(path)
     )
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        members = [gzip.compress(record.as_buffer(), 6, mtime=0) for record in batch["value"]]
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
+
+
+def _member(archive: io.BufferedIOBase, offset: int) -> tuple[bytes, int]:
+    """The content of the gzip member at ``offset``, and where the next starts."""
+    archive.seek(offset)
+    member, parts = zlib.decompressobj(wbits=31), []
+    while not member.eof and (chunk := archive.read(16_384)):
+        parts.append(member.decompress(chunk))
+        offset += len(chunk)
+    if parts and not member.eof:
+        raise ValueError("archive ends within a record")
+    return b"".join(parts), offset - len(member.unused_data)
+
+
+def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, block = record.partition(b"\r\n\r\n")
+    fields = (line.partition(":") for line in head.decode().split(EOL)[1:])
+    headers = {name.lower(): value.strip() for name, _, value in fields}
+    if len(block) != int(headers["content-length"]):
+        raise ValueError(f"record {headers['warc-record-id']} has a wrong length")
+    return headers, block
+
+
+def read_record(archive: io.BufferedIOBase, offset: int) -> tuple[dict[str, str], bytes]:
+    """Headers (names in lower case) and block of the record at ``offset``,
+    without reading the records before it."""
+    return _parsed(_member(archive, offset)[0])
+
+
 def read_records(archive: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, headers and block of every record of an uncompressed archive."""
+    """Offset, headers and block of every record of an archive."""
     offset = 0
-    while version := archive.readline():
-        headers, size = {}, len(version)
-        while (line := archive.readline()).strip():
-            name, _, value = line.decode().partition(":")
-            headers[name.lower()] = value.strip()
-            size += len(line)
-        block = archive.read(int(headers["content-length"]))
-        archive.read(4)  # the empty lines that end a record
-        yield offset, headers, block
-        offset += size + len(line) + len(block) + 4
+    while (member := _member(archive, offset))[1] > offset:
+        record, end = member
+        if record.strip():
+            yield offset, *_parsed(record)
+        offset = end
 
 
 #: Stands for a missing page id while captures are sorted: the smallest long.
@@ -169,15 +206,14 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"], strict=True):
             name = path.as_py().rpartition("/")[2]
-            with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
-                run = sorted(_capture(*record) for record in read_records(archive))
+            run = sorted(_capture(*record) for record in read_records(pa.BufferReader(content.as_buffer())))
             yield _arrow([(*capture, name, i) for i, capture in enumerate(run)], _SCHEMA)
 
 
-def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
+def merge_runs(runs: Iterable[Iterable[tuple]]) -> Iterator[tuple]:
     """Merge sorted runs with a loser tree: each step replays one leaf's path."""
-    k = len(runs)
     rest = [iter(run) for run in runs]
+    k = len(rest)
     heads = [next(run, None) for run in rest]
 
     def first(a: int, b: int) -> bool:
@@ -198,13 +234,20 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
+def _captures(parts: list[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a run, a few at a time."""
+    for part in parts:
+        for start in range(0, part.num_rows, 256):
+            yield from zip(*(c.to_pylist() for c in part.slice(start, 256).columns), strict=True)
+
+
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    runs: dict[str, list[tuple]] = {}
+    runs: dict[str, list[pa.RecordBatch]] = {}
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            runs.setdefault(row[8], []).append(row)
+        for name in batch["archive"].dictionary_encode().dictionary.to_pylist():
+            runs.setdefault(name, []).append(batch.filter(pc.equal(batch["archive"], name)))
     out = []
-    for row in merge_runs(list(runs.values())):
+    for row in merge_runs(map(_captures, runs.values())):
         out.append(row)
         if len(out) == 10_000:
             yield _arrow(out, _SCHEMA)
@@ -212,16 +255,20 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _arrow(out, _SCHEMA)
 
 
-def index_archives(spark: SparkSession, path: str) -> DataFrame:
+def index_archives(spark: SparkSession, path: str, range_size: int = 250_000) -> DataFrame:
     """The captures of all archives in ``path``, ordered by URL key, date and
-    page id over the whole result.
+    page id over the whole result. :func:`read_record` reads a capture at its
+    ``record_offset``.
 
-    Key ranges also split by date and page, so a URL with very many captures
-    spreads over several tasks. Payloads are checked against their digests.
+    Each task merges a key range of about ``range_size`` captures, however many
+    there are. Ranges also split by date and page, so a URL with very many
+    captures spreads over several tasks. Payloads are checked against their
+    digests.
     """
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    runs = archives.mapInArrow(_sorted_runs, CAPTURE)
-    ranges = runs.repartitionByRange("url_key", "captured_at", "page", "record_offset", "archive")
+    runs = written(archives.mapInArrow(_sorted_runs, CAPTURE), "sorted-runs")
+    n_ranges = max(1, math.ceil(runs.count() / range_size))
+    ranges = runs.repartitionByRange(n_ranges, "url_key", "captured_at", "page", "record_offset", "archive")
     merged = ranges.sortWithinPartitions("archive", "position").mapInArrow(_merged, CAPTURE)
     page, first = (F.nullif(F.col(c), F.lit(NO_PAGE)) for c in ("page", "first_page"))
     return merged.select(
