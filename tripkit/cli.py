@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripkit.plans import (
     audits,
     cleaning,
+    dispatch,
     features,
     modeling,
     predictions,
@@ -37,7 +38,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, data_dir), by name."""
     modules = (
-        audits, cleaning, resubmissions, timelines, zones, profiling, features, reports, routes, modeling, predictions, streams
+        audits, cleaning, resubmissions, timelines, zones, dispatch, profiling, features, reports, routes, modeling,
+        predictions, streams,
     )
     found: dict[str, Job] = {}
     for module in modules:
