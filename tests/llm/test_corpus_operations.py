@@ -153,6 +153,36 @@ def test_contained_benchmarks(spark, docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(texts) - 1
 
 
+def test_containment_against_brute_force(spark):
+    """Items of all sizes inside documents, with a few of their words changed."""
+    rng = random.Random(12)
+    items, docs = [], []
+    for n in range(60):
+        words = prose(100 + n, rng.choice([5, 6, 9, 14, 30, 45, 70, 160])).split()
+        items.append((n, " ".join(words)))
+        for _ in range(3):
+            changed = list(words)
+            for _ in range(rng.randint(0, 1 + len(words) // 25)):
+                changed[rng.randrange(len(words))] = "changed"
+            docs.append((len(docs), f"{prose(n, rng.choice([0, 300]))} {' '.join(changed)} {prose(n + 1, 40)}"))
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    want = {}
+    for i, item in items:
+        for d, text in docs:
+            shared = len(runs(item) & runs(text)) / len(runs(item))
+            if shared >= 0.8:
+                want[d, i] = shared
+    found = decontamination.find_contained(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id): r.containment for r in found.collect()} == pytest.approx(want)
+    assert any(share < 1 for share in want.values()) and len(want) < len(docs)
+
+
 def test_web_archives_round_trip(spark, tmp_path):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>"
     rows = [(3, "http://b.org/", html), (2, "http://a.org/x", html), (4, None, None), (None, "http://c.org", html)]

@@ -2,9 +2,10 @@
 
 A short item covers only a sliver of a long document, so their similarity says
 little; what counts is the share of the item's shingles that the document
-holds. Each item is represented by its smallest shingle hashes, more of them
-for larger items. A document holding none of those cannot hold the item, any
-other pair is verified with all shingles.
+holds. Items are partitioned by size. Each partition has MinHash sketches of its
+own length, the smallest shingle hashes of its items, and documents are searched
+for them. The part of a sketch that a document holds tells whether it can hold
+the item; if so, all shingles are compared.
 """
 
 from __future__ import annotations
@@ -15,16 +16,28 @@ from pyspark.sql import functions as F
 from tripkit.llm.storage import word_shingles, written
 
 
-def sketch_size(n_shingles: Column, containment: float, largest: int) -> Column:
-    """Hashes to keep for an item of ``n_shingles``.
+def lacking(n_shingles: Column, containment: float) -> Column:
+    """Shingles that a document may lack of an item which it still contains."""
+    return F.floor((1 - containment) * n_shingles + 1e-9).cast("int")
 
-    A document that holds ``containment`` of the item lacks at most the rest,
-    so one hash more than that rest always hits. From ``largest`` hashes on
-    the sketch stops growing; missing them all then has a chance below
-    (1 - ``containment``) ** ``largest``.
+
+def item_sketches(items: DataFrame, containment: float, largest: int) -> DataFrame:
+    """``item_id``, ``shingle`` and ``needed`` for every hash of the sketches of
+    ``items`` (``item_id`` and ``shingles``).
+
+    A partition holds the items of up to twice the size of its smallest one. Its
+    sketches have one hash more than its largest item may lack, so a document
+    that contains an item holds ``needed`` hashes of the sketch for certain.
+    Sketches stop growing at ``largest`` hashes; from there on one is needed, and
+    missing them all has a chance below (1 - ``containment``) ** ``largest``.
     """
-    lacking = F.floor((1 - containment) * n_shingles + 1e-9).cast("int")
-    return F.least(lacking + 1, F.lit(largest))
+    size = F.size("shingles")
+    partition = F.floor(F.log2(size.cast("double")))
+    largest_item = F.pow(F.lit(2), partition + 1) - 1
+    length = F.least(lacking(largest_item, containment) + 1, F.lit(largest), size)
+    sketch = F.slice(F.sort_array("shingles"), F.lit(1), length)
+    needed = F.greatest(length - lacking(size, containment), F.lit(1))
+    return items.select("item_id", needed.alias("needed"), F.explode(sketch).alias("shingle"))
 
 
 def _text_key(text: Column) -> Column:
@@ -47,23 +60,20 @@ def find_contained(
     """
     by_item = word_shingles(items.where("item_id IS NOT NULL"), F.col("text"), F.col("item_id"))
     by_item = written(by_item.where(F.size("shingles") > 0).dropDuplicates(), "benchmark")
-    sketch = by_item.select(
-        "item_id",
-        F.explode(
-            F.slice(
-                F.sort_array("shingles"),
-                F.lit(1),
-                sketch_size(F.size("shingles"), containment, largest_sketch),
-            )
-        ).alias("shingle"),
-    )
+    sketches = written(item_sketches(by_item, containment, largest_sketch), "item-sketches")
+    # Hashes above those of all sketches are in no document's signature.
+    highest = sketches.agg(F.max("shingle")).first()[0]
     texts = docs.select("doc_id", "text", _text_key(F.col("text")).alias("text_key"))
 
-    probes = word_shingles(texts, F.col("text"), F.col("text_key"))
+    signature = F.filter("shingles", lambda shingle: shingle <= F.lit(highest).cast("long"))
     candidates = (
+        word_shingles(texts, F.col("text"), F.col("text_key"))
         # Unlike explode, explode_outer adds no filter that makes the shingles twice.
-        probes.select("text_key", F.explode_outer("shingles").alias("shingle"))
-        .join(sketch, "shingle")
+        .select("text_key", F.explode_outer(signature).alias("shingle"))
+        .join(sketches, "shingle")
+        .groupBy("text_key", "item_id", "needed")
+        .agg(F.count("*").alias("held"))  # more if a text is repeated
+        .where("held >= needed")
         .select("text_key")
         .distinct()
     )
