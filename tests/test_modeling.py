@@ -97,6 +97,29 @@ def test_tuning_chooses_lowest_validation_error(spark, sf_small):
     assert modeling.load_tuned_model(spark, "/no/such/folder") is None
 
 
+@pytest.fixture(scope="module")
+def curved(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    x = np.random.default_rng(5).random((3000, 3))
+    tips = np.sin(5 * x[:, 0]) + x[:, 1] * x[:, 2]
+    rows = [(i, *map(float, row), float(tip)) for i, (row, tip) in enumerate(zip(x, tips))]
+    df = spark.createDataFrame(rows, "trip_id long, a double, b double, c double, tip_amount double")
+    return VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df).repartition(3).persist()
+
+
+def test_boosted_trees_are_those_of_spark(curved):
+    from pyspark.ml.regression import GBTRegressor
+
+    from tripkit.ml import models as MM
+
+    settings = dict(featuresCol="features", labelCol="tip_amount", predictionCol="expected", seed=42)
+    sparks = GBTRegressor(maxIter=6, maxDepth=4, stepSize=0.1, **settings).fit(curved)
+    ours = MM.fit_gbt(curved, max_iter=6, max_depth=4)
+    rows = sparks.transform(ours.transform(curved)).select("prediction", "expected").collect()
+    assert np.allclose([r.prediction for r in rows], [r.expected for r in rows], atol=1e-9)
+
+
 def test_baseline_counts_add_up(spark, sf_small):
     r = modeling.baseline_tip_model(spark, sf_small).collect()[0]
     assert r.r2 > 0 and r.rmse > 0
