@@ -120,6 +120,23 @@ def test_boosted_trees_are_those_of_spark(curved):
     assert np.allclose([r.prediction for r in rows], [r.expected for r in rows], atol=1e-9)
 
 
+def test_tuning_fits_each_depth_once(curved, monkeypatch):
+    from tripkit.ml import models as MM
+
+    fitted, fit = [], MM.fit_gbt
+
+    def noted(train, rounds, depth, *args, **kwargs):
+        fitted.append((depth, rounds))
+        return fit(train, rounds, depth, *args, **kwargs)
+
+    monkeypatch.setattr(MM, "fit_gbt", noted)
+    tuning = MM.tune_gbt(curved, grid=((1, 1), (1, 3), (2, 1), (2, 3)))
+    assert fitted == [(1, 3), (2, 3), (tuning.max_depth, tuning.max_iter)]
+    assert (tuning.max_depth, tuning.max_iter) == (2, 3) == (tuning.model.getMaxDepth(), tuning.model.getNumTrees)
+    errors = [c[3] for c in tuning.candidates]
+    assert errors[0] > errors[1] > errors[3] and errors[2] > errors[3]
+
+
 def test_baseline_counts_add_up(spark, sf_small):
     r = modeling.baseline_tip_model(spark, sf_small).collect()[0]
     assert r.r2 > 0 and r.rmse > 0
