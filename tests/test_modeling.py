@@ -137,6 +137,15 @@ def test_tuning_fits_each_depth_once(curved, monkeypatch):
     assert errors[0] > errors[1] > errors[3] and errors[2] > errors[3]
 
 
+def test_training_partitions_stay_small(spark, monkeypatch):
+    from tripkit.ml import models as MM
+
+    rows = spark.range(2000).withColumnRenamed("id", "trip_id")
+    assert MM.spread_for_training(rows).rdd.getNumPartitions() == 16
+    monkeypatch.setattr(MM, "PARTITION_ROWS", 50)
+    assert max(MM.spread_for_training(rows).rdd.glom().map(len).collect()) < 100
+
+
 def test_baseline_counts_add_up(spark, sf_small):
     r = modeling.baseline_tip_model(spark, sf_small).collect()[0]
     assert r.r2 > 0 and r.rmse > 0
