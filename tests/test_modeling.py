@@ -137,6 +137,16 @@ def test_tuning_fits_each_depth_once(curved, monkeypatch):
     assert errors[0] > errors[1] > errors[3] and errors[2] > errors[3]
 
 
+def test_kept_model_predicts_as_before(spark, curved):
+    from tripkit.ml import models as MM
+
+    model = MM.fit_gbt(curved, max_iter=2, max_depth=2)
+    modeling.keep_tuned_model(spark, model, "/some/folder")
+    kept = modeling.load_tuned_model(spark, "/some/folder")
+    rows = MM.score(kept, model.transform(curved), "again").select("prediction", "again").collect()
+    assert len({r.prediction for r in rows}) > 4 and all(r.prediction == r.again for r in rows)
+
+
 def test_training_partitions_stay_small(spark, monkeypatch):
     from tripkit.ml import models as MM
 
