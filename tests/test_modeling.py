@@ -120,6 +120,18 @@ def test_boosted_trees_are_those_of_spark(curved):
     assert np.allclose([r.prediction for r in rows], [r.expected for r in rows], atol=1e-9)
 
 
+def test_boosting_rounds_start_few_tasks(spark, monkeypatch):
+    from tripkit.ml import boosting
+
+    monkeypatch.setattr(boosting, "TASK_ROWS", 10)
+    rows = spark.range(0, 3000, 1, 60).selectExpr("array(double(id)) AS features", "double(id) AS label")
+    state, _ = boosting._binned(rows, 32, 42)
+    assert state.getNumPartitions() == boosting.TASKS
+    assert sum(len(label) for _, label in state.collect()) == 3000
+    monkeypatch.setattr(boosting, "MOST_TASK_ROWS", 100)
+    assert boosting._binned(rows, 32, 42)[0].getNumPartitions() == 2 * boosting.TASKS
+
+
 def test_tuning_fits_each_depth_once(curved, monkeypatch):
     from tripkit.ml import models as MM
 
