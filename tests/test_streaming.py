@@ -103,6 +103,17 @@ def test_trips_delivered_later_enter_the_resubmission_stream(spark, sf_small, tm
     assert_same(got, run_sql(sf_small, resubmissions.APPLY_TRIP_RESUBMISSIONS_SQL), key=["trip_id"])
 
 
+def test_merge_deals_a_large_part_over_tasks(spark, sf_small, folders, monkeypatch):
+    monkeypatch.setattr(J, "SLICE_ROWS", 100, raising=False)
+    _, out, _ = folders
+    trips = raw_trips(spark, sf_small)
+    unchanged = {"received_at": F.lit(None).cast("timestamp_ntz"), "change_kind": F.lit(None).cast("string")}
+    J.merge_messages(out, 1)(trips.withColumns(unchanged), 0)
+    merged = read_parts(spark, out, J.MERGED_SCHEMA)
+    in_files = [r["count"] for r in merged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(in_files) == trips.count() and max(in_files) < 1000
+
+
 @pytest.mark.parametrize(
     "fn,sql",
     [

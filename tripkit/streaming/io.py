@@ -87,9 +87,12 @@ def replace_parts(df: DataFrame, path: str, epoch_id: int) -> None:
     before, so a crash or a replayed batch never shows half a batch or a row
     twice. Reading costs the same after any number of batches. Superseded
     versions stay until the folder's owner removes them.
+
+    Each task writes a file for every part that it has rows of, so ``df`` should
+    have the rows of a part in few partitions.
     """
     spark, folder = df.sparkSession, f"{path}/data/{epoch_id}-{uuid.uuid4().hex[:12]}"
-    df.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+    df.write.partitionBy("part").parquet(folder)
     files = spark.read.schema(df.schema).parquet(folder).inputFiles()
     written = {int(part) for f in files for part in re.findall(r"/part=(\d+)/", f)}
     parts = newest_parts(spark, path) | {part: f"{folder}/part={part}" for part in written}
@@ -108,7 +111,7 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for complete results, each replacing the last."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        replace_parts(batch.withColumn("part", F.lit(0)), path, epoch_id)
+        replace_parts(batch.withColumn("part", F.lit(0)).hint("rebalance", "part"), path, epoch_id)
 
     return write
 

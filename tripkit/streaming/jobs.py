@@ -11,6 +11,8 @@ committed micro-batch. ``max_file_age`` is passed to the file source (see
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -224,6 +226,22 @@ def _with_part(df: DataFrame, parts: int) -> DataFrame:
     return df.withColumn("part", key.cast("int"))
 
 
+#: Rows of a slice of a part. Tasks hold a few slices, so their memory doesn't
+#: grow with the table.
+SLICE_ROWS = 250_000
+
+
+def _in_slices(df: DataFrame, parts: int, touched: int, n: int) -> DataFrame:
+    """``df`` with ``part`` and ``slice``, dealt over partitions by both.
+
+    The number of partitions follows from ``n``, the rows in ``touched`` parts,
+    as Spark splits no partition that a later aggregate needs whole.
+    """
+    slices = max(1, math.ceil(n / touched / SLICE_ROWS))
+    key = F.pmod(F.xxhash64("trip_id", F.lit("slice")), F.lit(slices))
+    return _with_part(df, parts).withColumn("slice", key).repartition(touched * slices, "part", "slice")
+
+
 def merge_messages(output: str, parts: int):
     """A ``foreachBatch`` function that merges messages and newly delivered
     trips, which have no ``change_kind``, into the trip table.
@@ -236,17 +254,19 @@ def merge_messages(output: str, parts: int):
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        touched = [r.part for r in _with_part(batch.select("trip_id"), parts).select("part").distinct().collect()]
-        if not touched:
+        arriving = dict(_with_part(batch.select("trip_id"), parts).groupBy("part").count().collect())
+        if not arriving:
             return
-        table = read_parts(spark, output, MERGED_SCHEMA, touched)
+        table = read_parts(spark, output, MERGED_SCHEMA, arriving)
         arrived = batch.filter(F.col("change_kind").isNull() | F.col("change_kind").isin(*CHANGE_KINDS))
         rows = table.unionByName(arrived.select(*MERGED_SCHEMA.fieldNames()))
-        merged = rows.groupBy("trip_id").agg(
+        n = table.count() + sum(arriving.values())
+        # All rows of a trip have one part and slice, so they already lie together.
+        merged = _in_slices(rows, parts, len(arriving), n).groupBy("part", "slice", "trip_id").agg(
             F.max("source_file").alias("source_file"), F.max(F.struct(*_MESSAGE_FIELDS)).alias("row")
         )
-        merged = merged.select("trip_id", "source_file", "row.*").select(*MERGED_SCHEMA.fieldNames())
-        replace_parts(_with_part(merged, parts), output, epoch_id)
+        merged = merged.select("part", "trip_id", "source_file", "row.*")
+        replace_parts(merged.select(*MERGED_SCHEMA.fieldNames(), "part"), output, epoch_id)
 
     return merge
 
@@ -279,7 +299,7 @@ def start_resubmission_stream(
     if trips.isStreaming:
         messages = messages.unionByName(delivered)
     elif not newest_parts(spark, output):
-        replace_parts(_with_part(delivered, parts), output, -1)
+        replace_parts(_in_slices(delivered, parts, parts, delivered.count()).drop("slice"), output, -1)
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_messages(output, parts))
     return _trigger(writer, available_now, interval).start()
 
