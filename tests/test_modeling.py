@@ -2,6 +2,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.duckdb_check import assert_same, run_sql
 from tripkit.plans import modeling
@@ -132,6 +134,15 @@ def test_boosting_rounds_start_few_tasks(spark, monkeypatch):
     assert boosting._binned(rows, 32, 42)[0].getNumPartitions() == 2 * boosting.TASKS
 
 
+def test_boosted_trees_do_not_depend_on_the_order_of_rows(spark):
+    from tripkit.ml import boosting
+
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id", "array(double(id % 97), double(id % 7)) AS x", "id % 101 / 7.0 AS y")
+    rows = rows.select("id", array_to_vector("x").alias("features"), "y")
+    one, other = (boosting.fit_boosted_trees(r, "features", "y", 3, 3) for r in (rows, rows.orderBy(F.desc("id"))))
+    assert np.array_equal(one.value, other.value) and np.array_equal(one.threshold, other.threshold)
+
+
 def test_tuning_fits_each_depth_once(curved, monkeypatch):
     from tripkit.ml import models as MM
 
