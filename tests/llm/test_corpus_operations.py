@@ -84,6 +84,14 @@ def test_contained_detections_are_dropped():
     assert sorted(licenses.outermost(found)) == [0, 2, 3]
 
 
+def test_rows_of_other_keys_stay_out_of_the_join(spark):
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.where("id % 50 = 0")
+    kept = {r.id for r in near_duplicates.likely_rows(rows, wanted, "key").collect()}
+    assert set(range(0, 5000, 50)) <= kept and len(kept) < 110
+    assert near_duplicates.likely_rows(rows, wanted.limit(0), "key").count() == 0
+
+
 def test_near_duplicates(docs, texts):
     rows = near_duplicates.near_duplicate_classes(docs).collect()
     assert len(rows) == len(texts)
