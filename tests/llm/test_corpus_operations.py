@@ -127,6 +127,19 @@ def test_pairs_in_large_buckets_are_found(spark, monkeypatch):
     assert sum((2 * i, 2 * i + 1) in found for i in range(n_pairs)) >= 0.998 * n_pairs
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    # MinHash is asked for few of the links only. All texts share a passage.
+    passage, rows = prose(1, 20), []
+    for pair in range(150):
+        words = prose(1000 + pair, 60).split()
+        edited = [*words[:30], *prose(2000 + pair, 4).split(), *words[34:]]  # 68 of 84 shingles are common
+        rows += [(2 * pair, " ".join([passage, *words])), (2 * pair + 1, " ".join([passage, *edited]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicate_classes(docs, recall=0.05).collect()
+    assert {(r.doc_id, r.class_id, r.linked_to) for r in got} == {(i, i & ~1, i ^ 1) for i in range(300)}
+    assert {r.similarity for r in got} == {round(68 / 84, 6)}
+
+
 def test_classes_of_large_groups_against_brute_force(spark, monkeypatch):
     rng = random.Random(4)
     base = [prose(300 + g, 60).split() for g in range(3)]
